@@ -5,6 +5,10 @@ operands are wide), so rounding its quotient again can round twice. These
 helpers work on whole numbers of cents and round the exact rational value
 once, either half away from zero (as SQL ``ROUND`` does on decimals) or half
 to even (as Python's ``round`` does).
+
+Whole-number quotients are taken as ``(a - a % b) / b``: the remainder is
+exact and the division then has no fraction to round, so no correction step
+is needed and the expression stays small.
 """
 
 from __future__ import annotations
@@ -22,17 +26,9 @@ def _cents(x: Column) -> Column:
     return (x * F.lit(100)).cast(_INT)
 
 
-def _floor_div(a: Column, b: Column) -> tuple[Column, Column]:
-    """Quotient and remainder of whole numbers a >= 0, b > 0, exactly.
-
-    The decimal quotient is rounded to a few places, so its floor can be one
-    too high; the remainder check corrects it.
-    """
-    q0 = F.floor(a / b).cast(_INT)
-    r0 = a - q0 * b
-    q = F.when(r0 < 0, q0 - 1).when(r0 >= b, q0 + 1).otherwise(q0)
-    r = a - q * b
-    return q, r
+def _whole_quotient(a: Column, b: Column) -> Column:
+    """floor(a / b) for whole numbers a >= 0, b > 0, exactly."""
+    return ((a - a % b) / b).cast(_INT)
 
 
 def round_ratio(num: str | Column, den: str | Column, places: int = 0,
@@ -46,16 +42,14 @@ def round_ratio(num: str | Column, den: str | Column, places: int = 0,
     d = _cents(col(den))
     a = F.abs(n).cast(_INT)
     b = F.abs(d).cast(_INT)
+    # Half away from zero: floor((2a + b) / 2b).
+    mag = _whole_quotient(a * 2 + b, b * 2)
     if half_even:
-        q, r = _floor_div(a, b)
-        twice = r * 2
-        mag = (q + F.when(twice > b, 1)
-               .when(twice == b, F.pmod(q, F.lit(2)))
-               .otherwise(0)).cast(_INT)
-    else:
-        mag, _ = _floor_div(a * 2 + b, b * 2)
-    negative = (n < 0) != (d < 0)
-    signed = F.when(negative & (mag != 0), -mag).otherwise(mag)
+        # An exact half rounded up to an odd number goes back down by one.
+        tie = (a * 2) % (b * 2) == b
+        mag = F.when(tie & (mag % 2 == 1), mag - 1).otherwise(mag)
+    sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
+    signed = (mag * sign).cast(_INT)
     scaled = signed if places == 0 else signed / F.lit(10 ** places)
     return F.when(d != 0, scaled.cast(f"decimal(38,{places})"))
 

@@ -252,8 +252,9 @@ def headline_change_by_territory(spark: SparkSession, data_dir: str) -> DataFram
         F.min_by("total", "month_start").alias("previous_total"),
         F.count(F.lit(1)).alias("n")).filter(F.col("n") == 2)
     change = percent_change_half_even("total", "previous_total")
-    return pair.select("territory", "month_start", "total", "previous_total",
-                       change.alias("change_pct"), signed_percent_label(change).alias("change_label"))
+    with_pct = pair.select("territory", "month_start", "total", "previous_total",
+                           change.alias("change_pct"))
+    return with_pct.withColumn("change_label", signed_percent_label("change_pct"))
 
 
 def line_gap_months(spark: SparkSession, data_dir: str) -> DataFrame:

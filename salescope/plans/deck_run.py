@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +61,7 @@ def write_datasets(spark: SparkSession, datasets: dict[str, DataFrame], folder:
     manifest = []
     for name, df in datasets.items():
         path = f"{folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.coalesce(1).write.mode("overwrite").parquet(path)
         manifest.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(manifest, "dataset string, path string, row_count bigint")
 
@@ -93,7 +94,9 @@ def report_snapshot_write(spark: SparkSession, data_dir: str, root: str | None =
 def stored_rollup_facts(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Write the monthly rollup of ``lines`` to ``path`` and read it back as facts."""
     build_rollup(lines).write.mode("overwrite").partitionBy("month_start").parquet(path)
-    return facts_from_rollup(spark.read.parquet(path))
+    # The stored rollup is small and every dataset reads it, so keep it in
+    # executor memory (spilling to disk) for the rest of the run.
+    return facts_from_rollup(spark.read.parquet(path)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def deck_data_run(spark: SparkSession, data_dir: str, root: str | None = None,
