@@ -364,7 +364,7 @@ def shape_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slide's data as text cells (slide, element, row_pos, field,
     text), computed from one monthly rollup of the order lines."""
-    from salescope.plans.deck_run import REPORTS, SHAPES
+    from salescope.plans.deck_run import deck_datasets
     from salescope.plans.periods import facts_from_rollup
     from salescope.plans.rollup import build_rollup
     # All datasets are branches of one plan, so Spark reuses the rollup's
@@ -377,8 +377,7 @@ def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
               "chart_series_long": 4, "report_region_trend": 5, "report_top_regions": 5,
               "report_best_month": 5, "card_text_set": 2}
     parts = []
-    for name, build in {**REPORTS, **SHAPES}.items():
-        df = build(facts, p)
+    for name, df in deck_datasets(facts, p, shapes=True).items():
         order = [F.col(c).asc_nulls_last() for c in df.columns]
         numbered = df.withColumn("row_pos", F.row_number().over(Window.orderBy(*order)))
         cells = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("text"))

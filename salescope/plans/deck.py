@@ -115,10 +115,12 @@ def region_trend(facts: DataFrame, periods: Periods, k: int = 2, months: int = 1
     return trend, regions
 
 
-def latest_cards(facts: DataFrame, periods: Periods, k: int = 3) -> DataFrame:
-    """Each top line's revenue in the last month of its trend, with a label."""
-    ranked = rank_history_lines(facts, periods, k)
-    trend = slot_trend(facts, periods, k)
+def latest_cards(facts: DataFrame, periods: Periods, k: int = 3, ranked: DataFrame | None = None,
+                 trend: DataFrame | None = None) -> DataFrame:
+    """Each top line's revenue in the last month of its trend, with a label.
+    ``ranked`` and ``trend`` may be passed in when already built."""
+    ranked = rank_history_lines(facts, periods, k) if ranked is None else ranked
+    trend = slot_trend(facts, periods, k) if trend is None else trend
     last = trend.orderBy(F.desc("month_start")).limit(1)
     values = unpivot_slots(last, [], "p", k, value="revenue")
     cards = values.join(F.broadcast(ranked.select("slot", "product_line")), "slot")

@@ -10,7 +10,7 @@ manifest; writing again with the same run time replaces them.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,36 +18,50 @@ from pyspark.sql import functions as F
 
 from salescope.functions.columns import region_by_country
 from salescope.plans import deck
-from salescope.plans.periods import Periods, facts_from_lines, facts_from_rollup, periods_of
+from salescope.plans.periods import Periods, facts_from_rollup, periods_of
 from salescope.plans.rollup import build_rollup
 from salescope.session import run_folder
 from salescope.sources import tables
 
-Builder = Callable[[DataFrame, Periods], DataFrame]
-
-# The eleven datasets the deck's slides are filled from, in slide order.
-REPORTS: dict[str, Builder] = {
-    "report_top_products": lambda f, p: deck.rank_history_lines(f, p, 3).select("slot", "product_line"),
-    "report_top3_trend": lambda f, p: deck.slot_trend(f, p, 3),
-    "report_latest_cards": lambda f, p: deck.latest_cards(f, p, 3),
-    "report_headline_change": lambda f, p: deck.headline_change(deck.slot_trend(f, p, 3), 3),
-    "report_scorecard": lambda f, p: deck.scorecard(f, p, 3),
-    "report_product_mix": lambda f, p: deck.rank_history_lines(f, p, 6),
-    "report_mix_share": lambda f, p: deck.mix_share(deck.rank_history_lines(f, p, 6))
-    .select("slot", "product_line", "share_pct"),
-    "report_top6_trend": lambda f, p: deck.slot_trend(f, p, 6),
-    "report_region_trend": lambda f, p: deck.region_trend(f, p)[0],
-    "report_top_regions": lambda f, p: deck.region_ranking(f, p, region_by_country(), 2)
-    .select("slot", "region"),
-    "report_best_month": lambda f, p: deck.best_month(*deck.region_trend(f, p)),
-}
-
-# Presentation shapes of the same data: chart points, table cells, card texts.
-SHAPES: dict[str, Builder] = {
-    "chart_series_long": lambda f, p: deck.chart_series(deck.slot_trend(f, p, 6), "p", 6),
-    "scorecard_table_cells": lambda f, p: deck.table_cells(deck.scorecard(f, p, 3)),
-    "card_text_set": lambda f, p: deck.card_texts(deck.latest_cards(f, p, 3)),
-}
+REPORT_NAMES = ["report_top_products", "report_top3_trend", "report_latest_cards",
+                "report_headline_change", "report_scorecard", "report_product_mix",
+                "report_mix_share", "report_top6_trend", "report_region_trend",
+                "report_top_regions", "report_best_month"]
+SHAPE_NAMES = ["chart_series_long", "scorecard_table_cells", "card_text_set"]
+
+
+def deck_datasets(facts: DataFrame, p: Periods, shapes: bool = False) -> dict[str, DataFrame]:
+    """The eleven datasets the deck's slides are filled from, in slide order,
+    and with ``shapes`` their presentation forms (chart points, table cells,
+    card texts). Shared pieces (rankings, trends, scorecard, regional series)
+    are built once and reused."""
+    ranked3 = deck.rank_history_lines(facts, p, 3)
+    ranked6 = deck.rank_history_lines(facts, p, 6)
+    trend3 = deck.slot_trend(facts, p, 3)
+    trend6 = deck.slot_trend(facts, p, 6)
+    card = deck.scorecard(facts, p, 3)
+    cards = deck.latest_cards(facts, p, 3, ranked=ranked3, trend=trend3)
+    region_trend, regions = deck.region_trend(facts, p)
+    out = {
+        "report_top_products": ranked3.select("slot", "product_line"),
+        "report_top3_trend": trend3,
+        "report_latest_cards": cards,
+        "report_headline_change": deck.headline_change(trend3, 3),
+        "report_scorecard": card,
+        "report_product_mix": ranked6,
+        "report_mix_share": deck.mix_share(ranked6).select("slot", "product_line", "share_pct"),
+        "report_top6_trend": trend6,
+        "report_region_trend": region_trend,
+        "report_top_regions": deck.region_ranking(facts, p, region_by_country(), 2).select("slot", "region"),
+        "report_best_month": deck.best_month(region_trend, regions),
+    }
+    if shapes:
+        out.update({
+            "chart_series_long": deck.chart_series(trend6, "p", 6),
+            "scorecard_table_cells": deck.table_cells(card),
+            "card_text_set": deck.card_texts(cards),
+        })
+    return out
 
 
 def run_stamp(run_time: dt.datetime) -> str:
@@ -55,14 +69,22 @@ def run_stamp(run_time: dt.datetime) -> str:
     return run_time.strftime("%m%d%y_%H%M")
 
 
-def write_datasets(spark: SparkSession, datasets: dict[str, DataFrame], folder: str) -> DataFrame:
+def write_datasets(spark: SparkSession, datasets: dict[str, DataFrame], folder: str,
+                   parallel: int = 8) -> DataFrame:
     """Write each dataset to ``folder/<name>`` (replacing it) and return the
-    manifest (dataset, path, row_count), counted from what was written."""
-    manifest = []
-    for name, df in datasets.items():
+    manifest (dataset, path, row_count), counted from what was written.
+
+    The datasets are small, so each write is a short job that leaves most
+    cores idle; up to ``parallel`` of them are submitted at once from driver
+    threads and Spark runs them side by side."""
+    def write_one(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
+        name, df = item
         path = f"{folder}/{name}"
         df.coalesce(1).write.mode("overwrite").parquet(path)
-        manifest.append((name, path, spark.read.parquet(path).count()))
+        return name, path, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        manifest = list(pool.map(write_one, datasets.items()))
     return spark.createDataFrame(manifest, "dataset string, path string, row_count bigint")
 
 
@@ -74,7 +96,7 @@ def _default_run_time(lines: DataFrame) -> dt.datetime:
 
 def write_report_snapshot(spark: SparkSession, facts: DataFrame, periods: Periods, root: str,
                           run_time: dt.datetime) -> DataFrame:
-    datasets = {name: build(facts, periods) for name, build in REPORTS.items()}
+    datasets = deck_datasets(facts, periods)
     return write_datasets(spark, datasets, f"{root.rstrip('/')}/{run_stamp(run_time)}")
 
 
@@ -93,7 +115,10 @@ def report_snapshot_write(spark: SparkSession, data_dir: str, root: str | None =
 
 def stored_rollup_facts(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Write the monthly rollup of ``lines`` to ``path`` and read it back as facts."""
-    build_rollup(lines).write.mode("overwrite").partitionBy("month_start").parquet(path)
+    # One file per month: the rollup is small, so a second shuffle of it is cheap
+    # and keeps the stored table from splitting into many tiny files.
+    build_rollup(lines).repartition("month_start").write.mode("overwrite") \
+        .partitionBy("month_start").parquet(path)
     # The stored rollup is small and every dataset reads it, so keep it in
     # executor memory (spilling to disk) for the rest of the run.
     return facts_from_rollup(spark.read.parquet(path)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -109,7 +134,7 @@ def deck_data_run(spark: SparkSession, data_dir: str, root: str | None = None,
     rollup_path = f"{folder}/monthly_rollup"
     facts = stored_rollup_facts(spark, lines, rollup_path)
     periods = periods_of(facts)
-    datasets = {name: build(facts, periods) for name, build in {**REPORTS, **SHAPES}.items()}
+    datasets = deck_datasets(facts, periods, shapes=True)
     manifest = write_datasets(spark, datasets, folder)
     rollup_row = spark.createDataFrame(
         [("monthly_rollup", rollup_path, spark.read.parquet(rollup_path).count())],

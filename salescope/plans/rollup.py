@@ -47,7 +47,7 @@ def monthly_rollup_build(spark: SparkSession, data_dir: str, output: str | None
     """Build the rollup over all order lines and write it partitioned by month."""
     rollup = build_rollup(tables.order_lines(spark, data_dir))
     target = output or f"{run_folder(spark, 'monthly_rollup')}/rollup"
-    rollup.write.mode("overwrite").partitionBy("month_start").parquet(target)
+    rollup.repartition("month_start").write.mode("overwrite").partitionBy("month_start").parquet(target)
     return spark.read.parquet(target).select(*ROLLUP_COLUMNS)
 
 
@@ -101,7 +101,8 @@ def refresh_rollup(lines: DataFrame, store: str) -> DataFrame:
     fresh = build_rollup(new_rows)
     rollup = fresh if old is None else merge_rollups(old, fresh)
     target = f"{store}/v={version + 1}"
-    rollup.write.mode("overwrite").partitionBy("month_start").parquet(f"{target}/rollup")
+    rollup.repartition("month_start").write.mode("overwrite") \
+        .partitionBy("month_start").parquet(f"{target}/rollup")
     spark.createDataFrame([(new_mark if new_mark is not None else mark,)],
                           "watermark timestamp").write.mode("overwrite").parquet(f"{target}/watermark")
     spark.createDataFrame([("committed",)], "value string").coalesce(1) \
