@@ -91,7 +91,7 @@ def scorecard_all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-on-month and three-month comparisons of every line, unrounded."""
     facts, p = deck_inputs(spark, data_dir)
     recent = facts.filter(p.since(5)).withColumn(
-        "ago", month_index(date_lit(p.anchor_month)) - month_index("month_start"))
+        "ago", month_index(p.lit(0)) - month_index("month_start"))
 
     def between(lo: int, hi: int) -> Column:
         return F.coalesce(F.sum(F.when(F.col("ago").between(lo, hi), F.col("revenue"))),
@@ -218,7 +218,7 @@ def scorecard_by_territory(spark: SparkSession, data_dir: str) -> DataFrame:
               .filter(F.col("product_line").isNotNull())
               .select("territory", "product_line"))
     recent = facts.filter(p.since(5)).withColumn(
-        "ago", month_index(date_lit(p.anchor_month)) - month_index("month_start"))
+        "ago", month_index(p.lit(0)) - month_index("month_start"))
     recent = join_null_safe(recent, ranked, ["territory"], "left_semi", plain=["product_line"])
     names = ["cm", "pm1", "pm2", "pm3", "pm4", "pm5"]
     sums = recent.groupBy("territory", "product_line").agg(
