@@ -197,9 +197,20 @@ def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_revisions(base, revision_state(tables.order_revisions(spark, data_dir)))
 
 
+def skipped_revisions(lines: DataFrame, revisions: DataFrame) -> DataFrame:
+    """How many revisions name a line the table does not hold (they are skipped)."""
+    return revisions.join(lines.select(*LINE_KEY), LINE_KEY, "left_anti") \
+        .agg(F.count(F.lit(1)).alias("skipped_revisions"))
+
+
 def revision_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each order line's current state after all revisions, written as a table."""
+    """Each order line's current state after all revisions, written as a table
+    (replacing the previous state, never appending), with the number of
+    skipped revisions for unknown lines written beside it in ``_stats``."""
     target = output or f"{run_folder(spark, 'revision_upsert')}/table"
+    lines = tables.order_lines(spark, data_dir)
+    revisions = tables.order_revisions(spark, data_dir)
+    skipped_revisions(lines, revisions).write.mode("overwrite").parquet(f"{target}_stats")
     return write_table(current_lines(spark, data_dir), target)
 
 

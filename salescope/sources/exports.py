@@ -101,9 +101,12 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
                                "quantity_ordered", "order_date", "price_each"]])
 
 
-def ingest_exports(raw: DataFrame, store: str) -> DataFrame:
+def ingest_exports(raw: DataFrame, store: str, order_lines_table: str | None = None) -> DataFrame:
     """Append the accepted lines of export files not yet ingested to
-    ``store/accepted`` and their rejects to ``store/quarantine``.
+    ``store/accepted`` and their rejects to ``store/quarantine``; with
+    ``order_lines_table`` the new lines are also appended there in the
+    order-line layout (``loaded_at`` is the export time, ``city`` and
+    ``order_comment`` are NULL), under the same per-run partition.
 
     Files already listed in ``store/files`` are skipped, and lines equal to
     an accepted line already stored are not added again, so rerunning over
@@ -136,10 +139,24 @@ def ingest_exports(raw: DataFrame, store: str) -> DataFrame:
 
     put(new, acc_path)
     put(quarantined_lines(parsed), quar_path)
+    if order_lines_table:
+        put(as_order_lines(new, parsed), order_lines_table)
     put(todo.select("export_file").distinct(), files_path)
     return spark.read.parquet(acc_path).select(*PARSED_COLUMNS)
 
 
+def as_order_lines(accepted: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Accepted lines in the order-line layout, stamped with the earliest
+    export time of an equal parsed line."""
+    first_seen = parsed.filter("accepted").groupBy(*PARSED_COLUMNS) \
+        .agg(F.min("exported_at").alias("loaded_at"))
+    keyed = accepted.join(first_seen, [accepted[c].eqNullSafe(first_seen[c]) for c in PARSED_COLUMNS], "left")
+    return keyed.select(*[accepted[c] for c in PARSED_COLUMNS],
+                        F.lit(None).cast("string").alias("city"),
+                        F.lit(None).cast("string").alias("order_comment"),
+                        first_seen["loaded_at"])
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

@@ -99,3 +99,14 @@ def test_export_parsing(spark, scratch_dir):
     assert exports.ingest_exports(raw.unionByName(more), store).count() == accepted + 1
     recon = {r["export_file"]: r for r in exports.reconcile_files(raw.unionByName(more)).collect()}
     assert recon["f1.csv"]["rejected"] == 5 and recon["f2.csv"]["repeats"] == 1
+
+
+def test_ingest_appends_order_lines_once(spark, scratch_dir):
+    # Made-up export lines.
+    raw = spark.createDataFrame([_export(1), _export(2, number="7002"), _export(3, qty="x")], EXPORT_COLUMNS)
+    store, target = f"{scratch_dir}/store", f"{scratch_dir}/order_lines"
+    exports.ingest_exports(raw, store, target)
+    exports.ingest_exports(raw, store, target)
+    appended = spark.read.parquet(target)
+    assert appended.count() == 2
+    assert appended.filter("loaded_at is null").count() == 0
