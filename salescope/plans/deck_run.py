@@ -81,7 +81,7 @@ def write_datasets(spark: SparkSession, datasets: dict[str, DataFrame], folder:
         name, df = item
         path = f"{folder}/{name}"
         df.coalesce(1).write.mode("overwrite").parquet(path)
-        return name, path, spark.read.parquet(path).count()
+        return name, path, tables.read_back(spark, path, df.schema).count()
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         manifest = list(pool.map(write_one, datasets.items()))
@@ -117,11 +117,12 @@ def stored_rollup_facts(spark: SparkSession, lines: DataFrame, path: str) -> Dat
     """Write the monthly rollup of ``lines`` to ``path`` and read it back as facts."""
     # One file per month: the rollup is small, so a second shuffle of it is cheap
     # and keeps the stored table from splitting into many tiny files.
-    build_rollup(lines).repartition("month_start").write.mode("overwrite") \
-        .partitionBy("month_start").parquet(path)
+    rollup = build_rollup(lines)
+    rollup.repartition("month_start").write.mode("overwrite").partitionBy("month_start").parquet(path)
     # The stored rollup is small and every dataset reads it, so keep it in
     # executor memory (spilling to disk) for the rest of the run.
-    return facts_from_rollup(spark.read.parquet(path)).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = tables.read_back(spark, path, rollup.schema)
+    return facts_from_rollup(stored).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def deck_data_run(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -137,6 +138,6 @@ def deck_data_run(spark: SparkSession, data_dir: str, root: str | None = None,
     datasets = deck_datasets(facts, periods, shapes=True)
     manifest = write_datasets(spark, datasets, folder)
     rollup_row = spark.createDataFrame(
-        [("monthly_rollup", rollup_path, spark.read.parquet(rollup_path).count())],
+        [("monthly_rollup", rollup_path, facts.count())],
         "dataset string, path string, row_count bigint")
     return rollup_row.unionByName(manifest)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salescope.functions.columns import MONEY, month_index, month_label, month_start, revenue
+from salescope.functions.columns import MONEY, month_index, month_label, revenue
 from salescope.operators.grid import explode_months, zero_filled
 from salescope.plans.periods import facts_from_lines, periods_of
 from salescope.sources import tables
@@ -68,11 +68,14 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = customers.withColumn(
         "recency_days", F.datediff(F.lit(anchor).cast("date"), F.col("last_order_date")))
     probs = [0.2, 0.4, 0.6, 0.8]
+    # Twelve cut points in all, computed in one pass over the per-customer
+    # totals and used as literals, so the totals are aggregated only once more.
     cuts = customers.agg(
         F.percentile_approx("recency_days", probs, 10_000).alias("r"),
         F.percentile_approx("frequency", probs, 10_000).alias("f"),
-        F.percentile_approx(F.col("monetary").cast("double"), probs, 10_000).alias("m"))
-    r_cuts, f_cuts, m_cuts = (cuts.select(c).scalar() for c in ("r", "f", "m"))
+        F.percentile_approx(F.col("monetary").cast("double"), probs, 10_000).alias("m")).first()
+    r_cuts, f_cuts, m_cuts = (F.array(*[F.lit(v).cast("double") for v in (cuts[c] or [None] * 4)])
+                              for c in ("r", "f", "m"))
     scored = customers.select(
         "customer_id", "last_order_date", "recency_days", "frequency", "monetary",
         F.coalesce(_score(F.col("recency_days"), r_cuts, False), F.lit(1)).alias("r_score"),

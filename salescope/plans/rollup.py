@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salescope.functions.columns import MONEY, month_start, revenue
 from salescope.session import run_folder
@@ -22,6 +23,12 @@ from salescope.sources.exports import accepted_lines, parse_exports
 
 ROLLUP_KEYS = ["month_start", "product_line", "territory", "country", "state"]
 ROLLUP_COLUMNS = [*ROLLUP_KEYS, "revenue", "line_count"]
+ROLLUP_SCHEMA = T.StructType([
+    T.StructField("product_line", T.StringType()), T.StructField("territory", T.StringType()),
+    T.StructField("country", T.StringType()), T.StructField("state", T.StringType()),
+    T.StructField("revenue", T.DecimalType(33, 2)), T.StructField("line_count", T.LongType()),
+    T.StructField("month_start", T.DateType()),
+])
 
 
 def build_rollup(lines: DataFrame) -> DataFrame:
@@ -48,7 +55,7 @@ def monthly_rollup_build(spark: SparkSession, data_dir: str, output: str | None
     rollup = build_rollup(tables.order_lines(spark, data_dir))
     target = output or f"{run_folder(spark, 'monthly_rollup')}/rollup"
     rollup.repartition("month_start").write.mode("overwrite").partitionBy("month_start").parquet(target)
-    return spark.read.parquet(target).select(*ROLLUP_COLUMNS)
+    return tables.read_back(spark, target, rollup.schema).select(*ROLLUP_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -77,7 +84,7 @@ def read_store(spark: SparkSession, store: str) -> tuple[DataFrame | None, objec
     if not versions:
         return None, None, 0
     v = versions[-1]
-    rollup = spark.read.parquet(f"{store}/v={v}/rollup").select(*ROLLUP_COLUMNS)
+    rollup = tables.read_back(spark, f"{store}/v={v}/rollup", ROLLUP_SCHEMA).select(*ROLLUP_COLUMNS)
     mark = spark.read.parquet(f"{store}/v={v}/watermark").first()["watermark"]
     return rollup, mark, v
 
@@ -107,7 +114,7 @@ def refresh_rollup(lines: DataFrame, store: str) -> DataFrame:
                           "watermark timestamp").write.mode("overwrite").parquet(f"{target}/watermark")
     spark.createDataFrame([("committed",)], "value string").coalesce(1) \
         .write.mode("overwrite").text(f"{target}/_COMMITTED")
-    return spark.read.parquet(f"{target}/rollup").select(*ROLLUP_COLUMNS)
+    return tables.read_back(spark, f"{target}/rollup", ROLLUP_SCHEMA).select(*ROLLUP_COLUMNS)
 
 
 def combined_rollup(lines: DataFrame, exports_raw: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def load_order_lines(df: DataFrame, target: str) -> DataFrame:
     out = to_report_schema(df)
     out.write.mode("overwrite").partitionBy("month_start").parquet(target)
     spark = df.sparkSession
-    return spark.read.parquet(target).select(*[n for n, _ in REPORT_COLUMNS], "month_start")
+    return tables.read_back(spark, target, out.schema).select(*[n for n, _ in REPORT_COLUMNS], "month_start")
 
 
 def order_lines_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

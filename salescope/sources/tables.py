@@ -66,3 +66,9 @@ def order_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_catalog")
+
+
+def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table just written, read with the schema it was written with, so an
+    empty (partition-less) table still reads back with all its columns."""
+    return spark.read.schema(schema).parquet(path)
