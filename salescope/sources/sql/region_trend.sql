@@ -1,46 +1,45 @@
--- The best history product line's trailing twelve-month revenue in its two
--- top history regions (territory key, North American states split out).
--- The last CTE is named sales and shadows the base table; the CTEs before
--- it, and its own body, still read the base table.
-WITH anchor AS (
+-- Monthly revenue of the leading history product line over the trailing
+-- twelve months, in its two leading history regions (territory key, North
+-- American states split out). The last CTE is named sales and replaces the
+-- view for the final query only; the CTEs before it, and its own body, still
+-- read the registered view.
+WITH latest AS (
   SELECT trunc(max(order_date), 'MM') AS m FROM sales
 ),
-history_lines AS (
+line_totals AS (
   SELECT product_line, sum(quantity_ordered * price_each) AS revenue
   FROM sales
-  WHERE order_date < add_months((SELECT m FROM anchor), -1)
+  WHERE order_date < add_months((SELECT m FROM latest), -1)
   GROUP BY product_line
 ),
-top_line AS (
-  SELECT product_line FROM history_lines
+leader AS (
+  SELECT product_line FROM line_totals
   ORDER BY revenue DESC NULLS LAST, product_line ASC NULLS LAST
   LIMIT 1
 ),
-top_region AS (
-  SELECT region, row_number() OVER (ORDER BY revenue DESC NULLS LAST, region ASC NULLS LAST) AS slot
+leader_regions AS (
+  SELECT area, row_number() OVER (ORDER BY amount DESC NULLS LAST, area ASC NULLS LAST) AS pos
   FROM (
-    SELECT CASE WHEN territory = 'NA' THEN concat(country, '-', state) ELSE territory END AS region,
-           sum(quantity_ordered * price_each) AS revenue
+    SELECT if(territory = 'NA', concat(country, '-', state), territory) AS area,
+           sum(quantity_ordered * price_each) AS amount
     FROM sales
-    WHERE product_line = (SELECT product_line FROM top_line)
-      AND order_date < add_months((SELECT m FROM anchor), -1)
+    WHERE product_line = (SELECT product_line FROM leader)
+      AND order_date < add_months((SELECT m FROM latest), -1)
     GROUP BY 1
-  ) r
-  ORDER BY revenue DESC NULLS LAST, region ASC NULLS LAST
+  ) per_area
+  ORDER BY amount DESC NULLS LAST, area ASC NULLS LAST
   LIMIT 2
 ),
 sales AS (
-  SELECT *, CASE WHEN territory = 'NA' THEN concat(country, '-', state) ELSE territory END AS region
-  FROM sales
+  SELECT s.*, r.pos
+  FROM sales s
+  JOIN leader_regions r ON if(s.territory = 'NA', concat(s.country, '-', s.state), s.territory) = r.area
+  WHERE s.product_line = (SELECT product_line FROM leader)
+    AND s.order_date >= add_months((SELECT m FROM latest), -11)
 )
 SELECT trunc(order_date, 'MM') AS month_start,
        date_format(trunc(order_date, 'MM'), 'MMM-yyyy') AS month_label,
-       CAST(sum(CASE WHEN region = (SELECT region FROM top_region WHERE slot = 1)
-                     THEN quantity_ordered * price_each END) AS DECIMAL(33,2)) AS r1,
-       CAST(sum(CASE WHEN region = (SELECT region FROM top_region WHERE slot = 2)
-                     THEN quantity_ordered * price_each END) AS DECIMAL(33,2)) AS r2
+       CAST(sum(if(pos = 1, quantity_ordered * price_each, NULL)) AS DECIMAL(33,2)) AS r1,
+       CAST(sum(if(pos = 2, quantity_ordered * price_each, NULL)) AS DECIMAL(33,2)) AS r2
 FROM sales
-WHERE product_line IN (SELECT product_line FROM top_line)
-  AND region IN (SELECT region FROM top_region)
-  AND order_date >= add_months((SELECT m FROM anchor), -11)
 GROUP BY 1, 2

@@ -29,15 +29,26 @@ def single_statement(text: str) -> str:
 
 
 def _strip_literals(text: str) -> str:
-    out, quote = [], None
-    for ch in text:
+    """The text without quoted literals and comments, to look for separators."""
+    out, quote, i = [], None, 0
+    while i < len(text):
+        ch = text[i]
         if quote:
             if ch == quote:
                 quote = None
+        elif text.startswith("--", i):
+            end = text.find("\n", i)
+            i = len(text) if end < 0 else end
+            continue
+        elif text.startswith("/*", i):
+            end = text.find("*/", i + 2)
+            i = len(text) if end < 0 else end + 2
+            continue
         elif ch in ("'", '"', "`"):
             quote = ch
         else:
             out.append(ch)
+        i += 1
     return "".join(out)
 
 

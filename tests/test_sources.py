@@ -110,3 +110,17 @@ def test_ingest_appends_order_lines_once(spark, scratch_dir):
     appended = spark.read.parquet(target)
     assert appended.count() == 2
     assert appended.filter("loaded_at is null").count() == 0
+
+
+def test_cte_chain_equals_region_trend(spark, data_root):
+    from compare import diff
+    from salescope.plans import blocks, deck
+    d = os.path.join(data_root, "odd")
+    got = [tuple(r) for r in blocks.cte_chain(spark, d).collect()]
+    assert not diff(got, [tuple(r) for r in deck.report_region_trend(spark, d).collect()])
+
+
+def test_single_statement_ignores_comments_and_literals():
+    assert sql_text.single_statement("SELECT ';' AS x -- a; b\n;") == "SELECT ';' AS x -- a; b"
+    with pytest.raises(ValueError):
+        sql_text.single_statement("SELECT 1; /* c */ SELECT 2")
