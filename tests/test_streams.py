@@ -88,3 +88,20 @@ def test_export_stream_matches_batch(spark, data_root, scratch_dir):
     got = jobs.stream_export_ingest(spark, landing, f"{scratch_dir}/s", 1)
     expected = accepted_lines(parse_exports(raw))
     assert not diff(rows(got), rows(expected))
+
+
+def test_export_stream_resumes_and_keeps_resent_lines_once(spark, data_root, scratch_dir):
+    from salescope.sources.exports import accepted_lines, parse_exports
+    raw = tables.order_line_exports(spark, os.path.join(data_root, "sf0.001"))
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    cut = raw.agg(F.percentile_approx(F.col("exported_at").cast("double"), 0.5)).first()[0]
+    first = raw.filter(F.col("exported_at").cast("double") <= cut)
+    land(first, "exported_at", landing, 2)
+    jobs.stream_export_ingest(spark, landing, state, 1)
+    land(raw.filter(F.col("exported_at").cast("double") > cut), "exported_at", landing, 2)
+    land(first, "exported_at", landing, 1)  # the first half is sent again in a new file
+    got = jobs.stream_export_ingest(spark, landing, state, 1)
+    expected = accepted_lines(parse_exports(raw))
+    assert not diff(rows(got), rows(expected))
+    quarantined = spark.read.parquet(f"{state}/quarantine")
+    assert quarantined.filter(F.col("reason").isNull()).count() == 0
