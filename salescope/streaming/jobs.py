@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.columns import MONEY, month_start, revenue
 from salescope.operators.ranking import top_k
-from salescope.plans.quality import REVISED_FIELDS, apply_revisions, is_late, latest_versions, revision_state
+from salescope.plans.quality import REVISED_FIELDS, is_late, latest_versions, revision_state
 from salescope.sources.exports import PARSED_COLUMNS, accepted_lines, parse_exports, quarantined_lines
 from salescope.sources.tables import LINE_KEY, ORDER_LINE_SCHEMA
 from salescope.streaming.changelog import (changelog_sink, current_table, read_log,
@@ -222,19 +222,55 @@ REVISION_SCHEMA = ("revision_id bigint, order_number bigint, order_line_number i
 
 
 def stream_revision_upsert(spark: SparkSession, order_lines: DataFrame, landing: str, state: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int = 1, buckets: int = 64) -> DataFrame:
     """Fold revisions into each line's revision state as they land and merge
-    it with the lines' base versions. The state keeps, per field, the value
-    with the greatest (revised_at, revision_id), so a revision arriving
-    after a later one never overwrites it and batch boundaries do not
-    matter."""
+    the touched lines into the current-state table ``<state>/current`` after
+    every batch. The state keeps, per field, the value with the greatest
+    (revised_at, revision_id), so a revision arriving after a later one never
+    overwrites it and batch boundaries do not matter.
+
+    The table is split into ``buckets`` hash buckets of the line key; a batch
+    rewrites only the buckets it touches, by dynamic partition overwrite.
+    Applying a line's full revision state is idempotent, so a batch replayed
+    after a failure leaves the same table."""
     use_rocksdb_state(spark)
+    current_path = f"{state}/current"
+    bucket = F.pmod(F.xxhash64(*LINE_KEY), F.lit(buckets)).cast("int")
+    if not _exists(spark, current_path):
+        # Deleted lines stay as tombstones, so every touched bucket is
+        # rewritten even when all of its lines are gone.
+        start = latest_versions(order_lines).drop("versions") \
+            .withColumn("last_revised_at", F.lit(None).cast("timestamp")) \
+            .withColumn("removed", F.lit(False))
+        start.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(current_path)
+    schema = spark.read.parquet(current_path).schema
+    columns = [f.name for f in schema.fields if f.name != "bucket"]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.select(bucket.alias("bucket")).distinct()
+        rows = spark.read.schema(schema).parquet(current_path) \
+            .join(F.broadcast(touched), "bucket").drop("bucket")
+        joined = rows.alias("r").join(batch.alias("s"), LINE_KEY, "left")
+        merged = joined.select(*[
+            F.coalesce(F.col(f"s.new_{c}"), F.col(f"r.{c}")).alias(c) if c in REVISED_FIELDS
+            else (F.coalesce(F.col("s.last_revised_at"), F.col("r.last_revised_at")).alias(c)
+                  if c == "last_revised_at"
+                  else ((F.col("r.removed") | F.coalesce(F.col("s.deleted"), F.lit(False))).alias(c)
+                        if c == "removed" else F.col(c)))
+            for c in columns])
+        out = merged.withColumn("bucket", bucket).checkpoint()
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("bucket").parquet(current_path)
+
     revisions = landing_stream(spark, landing, files_per_batch)
-    agg = revision_state(revisions)
-    run_to_completion(agg, changelog_sink(f"{state}/changes"), f"{state}/checkpoint")
-    values = ["deleted", *[f"new_{c}" for c in REVISED_FIELDS], "last_revised_at"]
-    current = current_table(spark, f"{state}/changes", LINE_KEY, values,
-                            "order_number bigint, order_line_number int, deleted boolean, "
-                            "new_status string, new_quantity_ordered int, "
-                            "new_price_each decimal(12,2), last_revised_at timestamp")
-    return apply_revisions(latest_versions(order_lines), current)
+    run_to_completion(revision_state(revisions), merge, f"{state}/checkpoint")
+    current = spark.read.schema(schema).parquet(current_path)
+    return current.filter(~F.col("removed")).drop("bucket", "removed")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
