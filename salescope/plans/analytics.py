@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salescope.functions.columns import (MONEY, WHOLE_MONEY, date_lit, month_index,
+from salescope.functions.columns import (MONEY, WHOLE_MONEY, month_index,
                                          month_label, month_start, region_by_territory,
                                          revenue)
 from salescope.functions.labels import percent_label, signed_percent_label, thousands_label

@@ -13,7 +13,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salescope.functions.columns import (MONEY, month_label, month_start, months_back,
+from salescope.functions.columns import (MONEY, month_label, month_start,
                                          parse_month_label, region_by_country,
                                          region_by_territory, revenue, year_month)
 from salescope.functions.labels import (currency_label, percent_label, signed_percent_label,
