@@ -40,6 +40,7 @@ def _line(n, k, loaded, qty, price, status="Shipped"):
 
 def test_key_conflicts_and_revisions(spark):
     t0, t1, t2 = (dt.datetime(2024, 1, d, 12) for d in (5, 6, 7))
+    # Made-up order lines: repeats, re-sent versions and a tie at one load time.
     data = [
         _line(1, 1, t0, 5, "10.00"), _line(1, 1, t0, 5, "10.00"),   # an exact repeat
         _line(1, 1, t1, 6, "11.00"),                                # a later version
