@@ -90,29 +90,44 @@ def best_line(facts: DataFrame, periods: Periods, lag: int = 2) -> DataFrame:
     return rank_history_lines(facts, periods, 1, lag).select("product_line")
 
 
+def best_line_regions(facts: DataFrame, periods: Periods, region: Column, lag: int = 2) -> DataFrame:
+    """History revenue by region of the best history line, from one pass:
+    history is aggregated by (line, region) once, each line's total is a
+    window sum over its regions, and the best line is the one ranked first
+    by that total (ties by name, NULL last). A NULL best line matches no row,
+    so it has no regions."""
+    by_line_region = (facts.filter(periods.history(lag=lag))
+                      .groupBy("product_line", region.alias("region"))
+                      .agg(F.sum("revenue").cast(MONEY).alias("revenue")))
+    with_total = by_line_region.withColumn(
+        "line_revenue", F.sum("revenue").over(Window.partitionBy("product_line")))
+    order = Window.orderBy(F.col("line_revenue").desc_nulls_last(), F.col("product_line").asc_nulls_last())
+    ranked = with_total.withColumn("line_rank", F.dense_rank().over(order))
+    return ranked.filter((F.col("line_rank") == 1) & F.col("product_line").isNotNull()) \
+        .select("product_line", "region", "revenue")
+
+
 def region_ranking(facts: DataFrame, periods: Periods, region: Column, k: int = 2,
-                   lag: int = 2, best: DataFrame | None = None) -> DataFrame:
+                   lag: int = 2) -> DataFrame:
     """(slot, region, revenue): the best line's top-k history regions."""
-    best = best_line(facts, periods, lag) if best is None else best
-    hist = facts.filter(periods.history(lag=lag)).join(F.broadcast(best), "product_line", "left_semi")
-    by_region = hist.groupBy(region.alias("region")).agg(F.sum("revenue").cast(MONEY).alias("revenue"))
-    return top_k(by_region, "region", "revenue", k).select("slot", "region", "revenue")
+    regions = best_line_regions(facts, periods, region, lag)
+    return top_k(regions, "region", "revenue", k).select("slot", "region", "revenue")
 
 
 def region_trend(facts: DataFrame, periods: Periods, k: int = 2, months: int = 12,
                  lag: int = 2) -> tuple[DataFrame, DataFrame]:
     """Trailing monthly revenue of the best line in its top-k territory-keyed
     regions; empty cells stay NULL. Returns (trend, regions)."""
-    best = best_line(facts, periods, lag)
-    regions = region_ranking(facts, periods, region_by_territory(), k, lag, best)
+    regions_of_best = best_line_regions(facts, periods, region_by_territory(), lag)
+    regions = top_k(regions_of_best, "region", "revenue", k)
+    ranked = regions.select("product_line", "region", "slot")
     window = (facts.filter(periods.since(months - 1))
-              .join(F.broadcast(best), "product_line", "left_semi")
               .withColumn("region", region_by_territory())
-              .join(F.broadcast(regions.select("region", "slot")), "region"))
+              .join(F.broadcast(ranked), ["product_line", "region"]))
     wide = pivot_slots(window, ["month_start"], "slot", "revenue", k, "r", fill_zero=False)
     trend = wide.select("month_start", month_label("month_start").alias("month_label"),
                         *[f"r{i}" for i in range(1, k + 1)])
-    return trend, regions
+    return trend, regions.select("slot", "region", "revenue")
 
 
 def latest_cards(facts: DataFrame, periods: Periods, k: int = 3, ranked: DataFrame | None = None,
