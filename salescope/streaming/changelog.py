@@ -6,6 +6,12 @@ with dynamic partition overwrite, so a batch replayed after a failure
 replaces its own output instead of adding to it; together with the query's
 checkpoint this gives exactly-once results. The current table is the latest
 row of every key across batches.
+
+Every ``compact_every`` batches the sink writes the whole current table as
+that batch's partition and then records the batch in ``<path>_snapshots``;
+readers start from the latest snapshot, so reading the current table does
+not grow with the number of batches. A replayed batch rebuilds the same
+snapshot from the same earlier partitions, so compaction is idempotent too.
 """
 
 from __future__ import annotations
@@ -33,15 +39,59 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
-def changelog_sink(path: str, also: Callable[[DataFrame, int], None] | None = None):
-    """A ``foreachBatch`` function writing each batch to ``path``."""
+def changelog_sink(path: str, also: Callable[[DataFrame, int], None] | None = None,
+                   keys: Sequence[str] | None = None, values: Sequence[str] | None = None,
+                   compact_every: int = 50):
+    """A ``foreachBatch`` function writing each batch to ``path``; with
+    ``keys`` and ``values`` it also writes a snapshot every ``compact_every``
+    batches."""
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, batch_id, path)
+        if keys is not None and compact_every and (batch_id + 1) % compact_every == 0:
+            spark = df.sparkSession
+            earlier = _log_since_snapshot(spark, path, below=batch_id)
+            rows = df.select(*keys, *values).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            if earlier is not None:
+                rows = earlier.select(*keys, *values, "batch_id").unionByName(rows)
+            snapshot = _latest(rows, keys, values).checkpoint()
+            write_batch(snapshot, batch_id, path)
+            spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append") \
+                .parquet(f"{path}_snapshots")
+        else:
+            write_batch(df, batch_id, path)
         if also is not None:
             also(df, batch_id)
     return sink
 
 
+def _latest_snapshot(spark: SparkSession, path: str, below: int | None = None) -> int | None:
+    try:
+        marks = spark.read.parquet(f"{path}_snapshots")
+    except Exception:
+        return None
+    if below is not None:
+        marks = marks.filter(F.col("batch_id") < below)
+    return marks.agg(F.max("batch_id")).first()[0]
+
+
+def _log_since_snapshot(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
+    """The changelog from the latest snapshot on (before batch ``below``)."""
+    try:
+        log = spark.read.parquet(path)
+    except Exception:
+        return None
+    start = _latest_snapshot(spark, path, below)
+    if start is not None:
+        log = log.filter(F.col("batch_id") >= start)
+    if below is not None:
+        log = log.filter(F.col("batch_id") < below)
+    return log
+
+
+def _latest(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
 def run_to_completion(query_df: DataFrame, sink, checkpoint: str,
                       output_mode: str = "update") -> StreamingQuery:
     """Process everything available (in as many batches as the source's
@@ -56,12 +106,10 @@ def run_to_completion(query_df: DataFrame, sink, checkpoint: str,
 def current_table(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str],
                   schema: str) -> DataFrame:
     """Latest value of every key over all written batches (NULL keys are keys)."""
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
+    log = _log_since_snapshot(spark, path)
+    if log is None:
         return spark.createDataFrame([], schema)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return _latest(log, keys, values)
 
 
 def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:

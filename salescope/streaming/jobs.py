@@ -55,9 +55,10 @@ def stream_monthly_revenue(spark: SparkSession, landing: str, state: str,
         F.sum(revenue()).cast(MONEY).alias("revenue"),
         F.sum("quantity_ordered").cast("long").alias("quantity"),
         F.count(F.lit(1)).alias("line_count"))
-    run_to_completion(agg, changelog_sink(f"{state}/changes"), f"{state}/checkpoint")
-    return current_table(spark, f"{state}/changes", ["month_start", "product_line"],
-                         ["revenue", "quantity", "line_count"], MONTHLY_SCHEMA)
+    keys, values = ["month_start", "product_line"], ["revenue", "quantity", "line_count"]
+    run_to_completion(agg, changelog_sink(f"{state}/changes", keys=keys, values=values),
+                      f"{state}/checkpoint")
+    return current_table(spark, f"{state}/changes", keys, values, MONTHLY_SCHEMA)
 
 
 ON_TIME_SCHEMA = ("month_start date, product_line string, revenue decimal(33,2), late_rows bigint, "
@@ -81,9 +82,10 @@ def stream_on_time_rollup(spark: SparkSession, landing: str, state: str, limit_d
     late_rows = marked.filter(late).drop("_late", "_rev")
     run_to_completion(late_rows, changelog_sink(f"{state}/late_rows"), f"{state}/checkpoint_late",
                       output_mode="append")
-    run_to_completion(agg, changelog_sink(f"{state}/changes"), f"{state}/checkpoint")
-    return current_table(spark, f"{state}/changes", ["month_start", "product_line"],
-                         ["revenue", "late_rows", "late_revenue"], ON_TIME_SCHEMA)
+    keys, values = ["month_start", "product_line"], ["revenue", "late_rows", "late_revenue"]
+    run_to_completion(agg, changelog_sink(f"{state}/changes", keys=keys, values=values),
+                      f"{state}/checkpoint")
+    return current_table(spark, f"{state}/changes", keys, values, ON_TIME_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
@@ -102,7 +104,8 @@ def stream_daily_territory_revenue(spark: SparkSession, landing: str, state: str
     lines = _order_lines(spark, landing, files_per_batch).filter(F.col("order_date").isNotNull())
     agg = lines.groupBy(*DAILY_KEYS).agg(F.sum(revenue()).cast(MONEY).alias("revenue"),
                                          F.count(F.lit(1)).alias("lines"))
-    run_to_completion(agg, changelog_sink(f"{state}/changes"), f"{state}/checkpoint")
+    run_to_completion(agg, changelog_sink(f"{state}/changes", keys=DAILY_KEYS, values=["revenue", "lines"]),
+                      f"{state}/checkpoint")
     cells = current_table(spark, f"{state}/changes", DAILY_KEYS, ["revenue", "lines"],
                           "order_date date, territory string, customer_id bigint, "
                           "revenue decimal(33,2), lines bigint")
@@ -143,7 +146,8 @@ def stream_anchor_month_leaders(spark: SparkSession, landing: str, state: str,
         monthly = current_table(spark, changes, ["month_start", "product_line"], ["revenue"], schema)
         month_leaders(monthly).write.mode("overwrite").parquet(f"{state}/leaders")
 
-    run_to_completion(agg, changelog_sink(changes, also=refresh), f"{state}/checkpoint")
+    run_to_completion(agg, changelog_sink(changes, also=refresh, keys=["month_start", "product_line"],
+                                          values=["revenue"]), f"{state}/checkpoint")
     monthly = current_table(spark, changes, ["month_start", "product_line"], ["revenue"], schema)
     return month_leaders(monthly)
 
@@ -164,7 +168,9 @@ def stream_customer_totals(spark: SparkSession, landing: str, state: str,
         F.sum(revenue()).cast(MONEY).alias("revenue"),
         F.count(F.lit(1)).alias("lines"),
         F.max("order_date").alias("last_order_date"))
-    run_to_completion(agg, changelog_sink(f"{state}/changes"), f"{state}/checkpoint")
+    run_to_completion(agg, changelog_sink(f"{state}/changes", keys=["customer_id", "order_number"],
+                                          values=["revenue", "lines", "last_order_date"]),
+                      f"{state}/checkpoint")
     orders = current_table(spark, f"{state}/changes", ["customer_id", "order_number"],
                            ["revenue", "lines", "last_order_date"],
                            "customer_id bigint, order_number bigint, revenue decimal(33,2), "

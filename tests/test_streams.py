@@ -105,3 +105,20 @@ def test_export_stream_resumes_and_keeps_resent_lines_once(spark, data_root, scr
     assert not diff(rows(got), rows(expected))
     quarantined = spark.read.parquet(f"{state}/quarantine")
     assert quarantined.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_compacted_changelog_reads_the_same(spark, data_root, scratch_dir):
+    from salescope.streaming import changelog
+    lines = sample_lines(spark, data_root)
+    landing = f"{scratch_dir}/landing"
+    land(lines, "loaded_at", landing, 6)
+    agg = jobs._order_lines(spark, landing, 1).groupBy("product_line").agg(
+        F.count(F.lit(1)).alias("line_count"))
+    path = f"{scratch_dir}/changes"
+    sink = changelog.changelog_sink(path, keys=["product_line"], values=["line_count"], compact_every=2)
+    changelog.run_to_completion(agg, sink, f"{scratch_dir}/checkpoint")
+    assert spark.read.parquet(f"{path}_snapshots").count() >= 2
+    got = changelog.current_table(spark, path, ["product_line"], ["line_count"],
+                                  "product_line string, line_count bigint")
+    expected = lines.groupBy("product_line").agg(F.count(F.lit(1)))
+    assert not diff(rows(got), rows(expected))
