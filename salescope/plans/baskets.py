@@ -92,7 +92,10 @@ def code_pairs(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     """Pairs of different product codes held together by at least
     ``min_orders`` orders. A pair can only reach the threshold when each of
     its codes does, so baskets are first cut to such codes; pairs are then
-    formed within each order by a self-join on the order number."""
+    formed within each order by a self-join on the order number. That join
+    is a sort-merge join, so adaptive execution's skew handling splits an
+    order with very many codes over several tasks (each piece meets a copy
+    of the other side), keeping one huge basket from landing on one task."""
     items = lines.filter(F.col("product_code").isNotNull()) \
         .select("order_number", "product_code").distinct()
     per_code = items.groupBy("product_code").agg(F.count(F.lit(1)).alias("baskets"))
