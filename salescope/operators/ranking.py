@@ -51,7 +51,7 @@ def competition_rank(df: DataFrame, measure: str, groups: Sequence[str] = (),
 def semi_join_keys(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key is in a small ranked list (plain equality, so a
     NULL key matches nothing). The list has at most k rows and is broadcast."""
-    return df.join(F.broadcast(keys), on, "left_semi")
+    return df.join(F.broadcast(keys), on, "left_semi").select(*df.columns)
 
 
 def attach_slots(df: DataFrame, ranked: DataFrame, on: str, slot: str = "slot") -> DataFrame:
