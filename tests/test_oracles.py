@@ -9,10 +9,10 @@ import pytest
 
 from compare import diff, duckdb_rows
 from salescope.oracles import oracle_queries
-from salescope.plans import analytics, blocks, deck, quality, rollup
+from salescope.plans import analytics, baskets, blocks, deck, quality, rollup
 from salescope.sources import exports, load, sql_text
 
-MODULES = [deck, analytics, quality, rollup, sql_text, blocks, exports, load]
+MODULES = [deck, analytics, quality, rollup, sql_text, blocks, exports, load, baskets]
 ORACLES = oracle_queries()
 
 
