@@ -104,3 +104,34 @@ def test_ranking_matches_brute_force(spark, data):
     p = periods_of(facts)
     got = sorted(rows(deck.rank_history_lines(facts, p, 3).select("slot", "product_line")))
     assert got == brute_force_top(data, 3)
+
+
+territories = st.sampled_from(["NA", "na", "EMEA", None])
+group_row = st.tuples(st.integers(min_value=0, max_value=5), names, territories, amounts)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(group_row, max_size=30))
+def test_per_territory_ranking_matches_brute_force(spark, data):
+    import tempfile
+
+    from fixtures import write_lines
+    from salescope.plans import analytics
+    base = dt.date(2024, 1, 1)
+    records = [((base + dt.timedelta(days=31 * m)).replace(day=1).isoformat(), line, 1, price,
+                terr, "USA", "CA") for m, line, terr, price in data]
+    folder = write_lines(spark, records, tempfile.mkdtemp(prefix="salescope-rank-"))
+    got = sorted(((r[0] or "~"), r[1], r[2]) for r in
+                 analytics.top_products_by_territory(spark, folder).collect())
+    expected = []
+    if data:
+        anchor = max(m for m, *_ in data)
+        for terr in {t for _, _, t, _ in data}:
+            part = [(m, line, 1, price) for m, line, t, price in data if t == terr]
+            hist = [r for r in part if r[0] <= anchor - 2]
+            if not hist:
+                continue
+            # brute_force_top anchors on its own rows, so pad with a row at the global anchor.
+            ranked = brute_force_top(hist + [(anchor, "__pad__", 1, None)], 3)
+            expected += [((terr or "~"), slot, line) for slot, line in ranked]
+    assert got == sorted(expected)
