@@ -19,7 +19,7 @@ NEAR_WORDS = 5
 
 
 def _words(line: Column) -> Column:
-    return F.split(line, " +")
+    return F.split(line, " ")
 
 
 def _halves(words: Column) -> Column:
@@ -92,9 +92,9 @@ def drop_repeated_lines(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFr
                        F.split(docs["text"], "\n").alias("lines"))
     blanks = " \t\r"
     lines = (rows.select("doc", "same", F.posexplode("lines").alias("at", "line"))
-             .withColumn("line", F.trim("line", F.lit(blanks))).where("line <> ''"))
-    words = _words(F.col("line"))
-    halves = F.when(F.size(words) >= near_words, _halves(words))
+             .withColumn("line", F.trim("line", F.lit(blanks))).where("line <> ''")
+             .withColumn("words", _words(F.col("line"))))
+    halves = F.when(F.size("words") >= near_words, _halves(F.col("words")))
     place = F.struct("doc", "same", "at")
     first = stored(lines.select(F.xxhash64("line").alias("line1"), F.xxhash64(F.lit(1), "line").alias("line2"),
                                 place.alias("place"), halves.alias("halves"))

@@ -12,6 +12,7 @@ grow with the table; executors look up their pieces in it.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -29,8 +30,8 @@ SEQUENCE = 2048
 # Pieces over this share of a sequence are long; groups of them by cardinality.
 LONG_SHARE = 1 / 8
 GROUPS = 64
-# Distinct words whose ids a Python worker remembers.
-REMEMBERED = 400_000
+# Distinct words that fill one of the two generations of ids a worker remembers.
+REMEMBERED = 300_000
 SEPARATOR = 0
 
 _known: dict[str, tuple] = {}
@@ -41,7 +42,7 @@ def _word_ids(path: str):
     if path not in _known:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        _known[path] = (Tokenizer.from_file(path), {})
+        _known[path] = (Tokenizer.from_file(path), {}, {})
     return _known[path]
 
 
@@ -51,15 +52,19 @@ def token_ids(column: pa.Array, path: str) -> list[bytes]:
     White space always ends a token of this vocabulary, so words are encoded once
     each and joined.
     """
-    tokenizer, known = _word_ids(path)
+    tokenizer, known, older = _word_ids(path)
     data, offsets = text_bytes(column)
     text = data.tobytes()
     documents = [text[a:b].split() for a, b in zip(offsets, offsets[1:])]
     if len(known) > REMEMBERED:
-        known.clear()
-    new = list({w for words in documents for w in words if w not in known})
-    for word, got in zip(new, tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-        known[word] = np.array(got.ids, "<u4").tobytes()
+        _known[path] = (tokenizer, {}, known)
+        tokenizer, known, older = _known[path]
+    new = {w for words in documents for w in words if w not in known}
+    met = new & older.keys()
+    known.update((w, older[w]) for w in met)
+    new = list(new - met)
+    for word, got in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+        known[word] = struct.pack(f"<{len(got)}I", *got.ids)
     end = np.array([SEPARATOR], "<u4").tobytes()
     return [b"".join([known[w] for w in words]) + end for words in documents]
 
