@@ -46,36 +46,31 @@ def _one_word_apart(a: Column, b: Column) -> Column:
 
 
 def near_repeats(lines: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
-    """(line) of those ``lines`` (line, place, words) that are one word apart from
-    a line at an earlier place. ``line`` is unique, ``words`` its text as words.
+    """(place) of those ``lines`` (place, words) that are one word apart from a line
+    at a smaller place. Each place holds one line, given as its words.
 
     Joins tie each line to the earliest that shares a key, never to all of them:
-    lines without the same word are all one word apart from each other.
+    lines that differ in the same word are all one word apart from each other.
     """
     variants = stored(
         lines.where(F.size("words") >= near_words)
-        .select("line", "place", F.posexplode(F.transform(
+        .select("place", F.posexplode(F.transform(
             F.sequence(F.lit(1), F.size("words")),
             lambda i: F.xxhash64(F.slice("words", F.lit(1), i - 1), F.slice("words", i + 1, F.size("words"))))
         ).alias("missing", "rest")), "variants")
     # Another word in the same place.
-    earliest = variants.groupBy("missing", "rest").agg(
-        F.min(F.struct("place", "line")).alias("first"), F.max("line").alias("last"), F.min("line").alias("least"))
-    replaced = (variants.join(earliest.where("last <> least").select("missing", "rest", "first"), ["missing", "rest"])
-                .where("first.line <> line and first.place < place").select("line", F.col("first.line").alias("other")))
+    earliest = (variants.groupBy("missing", "rest").agg(F.min("place").alias("other"), F.count(F.lit(1)).alias("n"))
+                .where("n > 1").drop("n"))
+    replaced = variants.join(earliest, ["missing", "rest"]).where("other < place").select("place", "other")
     # One word more: a shortened line is another line as it stands.
-    whole = lines.select(F.col("line").alias("short"), F.col("place").alias("short_place"),
-                         F.xxhash64("words").alias("rest"))
-    added = (variants.join(whole, "rest")
-             .select(F.when(F.col("short_place") < F.col("place"), F.struct("line", F.col("short").alias("other")))
-                     .otherwise(F.struct(F.col("short").alias("line"), F.col("line").alias("other"))).alias("pair"),
-                     F.greatest("short_place", "place").alias("later"), F.least("short_place", "place").alias("first"))
-             .groupBy("pair.line").agg(F.min_by("pair.other", "first").alias("other")))
-    texts = lines.select("line", "words")
-    pairs = replaced.union(added).distinct()
-    return (pairs.join(texts, "line").withColumnRenamed("words", "own")
-            .join(texts.withColumnRenamed("line", "other"), "other")
-            .where(_one_word_apart(F.col("own"), F.col("words"))).select("line").distinct())
+    whole = lines.where(F.size("words") >= near_words).select(
+        F.col("place").alias("short"), F.xxhash64("words").alias("rest"))
+    added = (variants.join(whole, "rest").where("short <> place")
+             .select(F.greatest("short", "place").alias("place"), F.least("short", "place").alias("other"))
+             .groupBy("place").agg(F.min("other").alias("other")))
+    return (replaced.union(added).distinct().join(lines.withColumnRenamed("words", "own"), "place")
+            .join(lines.withColumnRenamed("place", "other"), "other")
+            .where(_one_word_apart(F.col("own"), F.col("words"))).select("place").distinct())
 
 
 def drop_repeated_lines(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
@@ -109,9 +104,9 @@ def drop_repeated_lines(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFr
     near = near_repeats(stored(
         found.select(rows["doc"], rows["same"], F.explode("at").alias("at"), "lines")
         .withColumn("line", F.trim(F.get("lines", F.col("at")), F.lit(blanks)))
-        .select(place.alias("place"), place.alias("line"), _words(F.col("line")).alias("words"))
-        .dropDuplicates(["line"]), "near"), near_words)
-    kept = (first.select("place").join(near, first["place"] == near["line"], "left_anti").select("place.*")
+        .select(place.alias("place"), _words(F.col("line")).alias("words"))
+        .dropDuplicates(["place"]), "near"), near_words)
+    kept = (first.select("place").join(near, "place", "left_anti").select("place.*")
             .groupBy("doc", "same").agg(F.collect_list("at").alias("kept")))
     blank = F.filter(F.sequence(F.lit(0), F.size("lines") - 1),
                      lambda i: F.trim(F.get("lines", i), F.lit(blanks)) == "")

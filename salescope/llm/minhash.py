@@ -74,8 +74,9 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
             ends = np.cumsum(counts)
             prints = []
             for salt in (1, 2):
-                sums = np.concatenate([[0], np.cumsum(mix(sets ^ np.uint64(salt)), dtype=np.uint64)])
-                prints.append(pa.array((sums[ends] - sums[ends - counts]).astype(np.uint64).view(np.int64)))
+                sums = np.zeros(len(sets) + 1, np.uint64)
+                np.cumsum(mix(sets ^ np.uint64(salt)), out=sums[1:])
+                prints.append(pa.array((sums[ends] - sums[ends - counts]).view(np.int64)))
             low = minima(sets, counts[full], hashes)
             keys = np.zeros((len(counts), bands), np.uint64)
             for band in range(bands):

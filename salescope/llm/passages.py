@@ -119,7 +119,8 @@ def _packed(docs: DataFrame, chosen: Callable, width: type, buckets: int) -> Dat
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, SLICE):
             words = split_words(batch.column("text"))
-            yield from _send(batch.column("doc_id").to_numpy(), words, *chosen(batch, words), width, buckets)
+            ids = batch.column("doc_id").fill_null(0).to_numpy()
+            yield from _send(ids, words, *chosen(batch, words), width, buckets)
 
     return docs.mapInArrow(send, PACKED)
 
@@ -153,13 +154,14 @@ def drop_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
         hashes, at, _ = windows(words, length)
         hit = np.zeros(len(words.hashes) + 1, np.int64)
         for first, parts in zip(words.first, batch.column("places").to_pylist()):
-            for part in parts:
+            for part in parts or []:
                 hit[first + np.frombuffer(part, np.int32) + 1] = 1
         before = np.cumsum(hit)
         holds = before[at + length - step + 1] > before[at]
         return at[holds], hashes[holds]
 
-    repeats = (_packed(named.join(hits, "doc_id"), around_hits, np.uint64, buckets).groupBy("bucket")
+    # Both joins have the same left side, so the texts are shuffled once for both.
+    repeats = (_packed(rows.join(hits, "doc_id", "left"), around_hits, np.uint64, buckets).groupBy("bucket")
                .applyInArrow(_repeats, "doc_id long, places binary")
                .groupBy("doc_id").agg(F.collect_list("places").alias("places")))
 
