@@ -63,8 +63,10 @@ def percent_change_half_up_2(new: str | Column, old: str | Column) -> Column:
 
 def percent_change_half_even(new: str | Column, old: str | Column) -> Column:
     """``(new - old) * 100 / old`` rounded half to even to a whole number;
-    NULL when ``old`` is 0."""
-    return round_ratio(col(new) - col(old), old, places=0, half_even=True).cast("int")
+    NULL when ``old`` is 0. A change beyond a tiny base can need more digits than
+    an integer has, so the result is a whole decimal; ``try_cast`` it where an
+    integer column is wanted."""
+    return round_ratio(col(new) - col(old), old, places=0, half_even=True)
 
 
 def share_half_even(part: str | Column, whole: str | Column) -> Column:

@@ -1,14 +1,10 @@
-"""Join helpers: NULL-safe key joins and broadcasts behind a size check."""
+"""Join helpers: joins in which NULL keys match."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest number of rows a dimension may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
@@ -30,11 +26,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
     if how in ("left_semi", "left_anti", "semi", "anti"):
         return joined
     return joined.drop(*[f"__r_{k}" for k in [*keys, *plain]])
-
-
-def broadcast_checked(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``limit`` rows, otherwise
-    leave the join to a shuffle (and to adaptive execution, which can still
-    switch strategies at run time). Counting a dimension table is cheap."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df

@@ -19,7 +19,7 @@ from salescope.functions.labels import percent_label, signed_percent_label, thou
 from salescope.functions.rounding import (percent_change_half_even,
                                           percent_change_half_up_2)
 from salescope.operators.grid import explode_months, zero_filled
-from salescope.operators.joins import broadcast_checked, join_null_safe
+from salescope.operators.joins import join_null_safe
 from salescope.operators.ranking import top_k_per_group
 from salescope.operators.series import argmax_earliest
 from salescope.plans.deck import deck_inputs, mix_share, rank_history_lines
@@ -90,8 +90,9 @@ def best_month_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorecard_all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-on-month and three-month comparisons of every line, unrounded."""
     facts, p = deck_inputs(spark, data_dir)
-    recent = facts.filter(p.since(5)).withColumn(
-        "ago", month_index(p.lit(0)) - month_index("month_start"))
+    recent = (facts.filter(p.since(5)).groupBy("territory", "product_line", "month_start")
+              .agg(F.sum("revenue").alias("revenue"))
+              .withColumn("ago", month_index(p.lit(0)) - month_index("month_start")))
 
     def between(lo: int, hi: int) -> Column:
         return F.coalesce(F.sum(F.when(F.col("ago").between(lo, hi), F.col("revenue"))),
@@ -217,8 +218,9 @@ def scorecard_by_territory(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = (top_k_per_group(current, ["territory"], "product_line", "revenue", 3)
               .filter(F.col("product_line").isNotNull())
               .select("territory", "product_line"))
-    recent = facts.filter(p.since(5)).withColumn(
-        "ago", month_index(p.lit(0)) - month_index("month_start"))
+    recent = (facts.filter(p.since(5)).groupBy("territory", "product_line", "month_start")
+              .agg(F.sum("revenue").alias("revenue"))
+              .withColumn("ago", month_index(p.lit(0)) - month_index("month_start")))
     recent = join_null_safe(recent, ranked, ["territory"], "left_semi", plain=["product_line"])
     names = ["cm", "pm1", "pm2", "pm3", "pm4", "pm5"]
     sums = recent.groupBy("territory", "product_line").agg(
@@ -240,7 +242,8 @@ def headline_change_by_territory(spark: SparkSession, data_dir: str) -> DataFram
     by = _history_by(facts, p, ["territory", "product_line"])
     ranked = top_k_per_group(by, ["territory"], "product_line", "revenue", 3) \
         .select("territory", "product_line")
-    window = facts.filter(p.since(11))
+    window = facts.filter(p.since(11)).groupBy("territory", "product_line", "month_start") \
+        .agg(F.sum("revenue").alias("revenue"))
     matched = join_null_safe(window, ranked, ["territory"], "left_semi", plain=["product_line"])
     monthly = matched.groupBy("territory", "month_start").agg(
         F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("total"))
@@ -252,9 +255,9 @@ def headline_change_by_territory(spark: SparkSession, data_dir: str) -> DataFram
         F.min_by("total", "month_start").alias("previous_total"),
         F.count(F.lit(1)).alias("n")).filter(F.col("n") == 2)
     change = percent_change_half_even("total", "previous_total")
-    with_pct = pair.select("territory", "month_start", "total", "previous_total",
-                           change.alias("change_pct"))
-    return with_pct.withColumn("change_label", signed_percent_label("change_pct"))
+    return pair.select("territory", "month_start", "total", "previous_total",
+                       change.try_cast("int").alias("change_pct"),
+                       signed_percent_label(change).alias("change_label"))
 
 
 def line_gap_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,13 +355,12 @@ def price_realisation_vs_msrp(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables.order_lines(spark, data_dir).filter(
         F.col("quantity_ordered").isNotNull() & F.col("price_each").isNotNull()
         & F.col("order_date").isNotNull())
-    catalog = broadcast_checked(tables.product_catalog(spark, data_dir)
-                                .select("product_code", F.col("product_line").alias("catalog_line"), "msrp"))
-    joined = lines.join(catalog, "product_code")
-    out = joined.groupBy(F.col("catalog_line").alias("product_line"),
-                         month_start("order_date").alias("month_start")).agg(
-        F.sum(revenue()).cast(MONEY).alias("revenue"),
-        F.sum(revenue("quantity_ordered", "msrp")).cast(MONEY).alias("list_value"))
+    sold = lines.groupBy("product_code", month_start("order_date").alias("month_start")).agg(
+        F.sum(revenue()).cast(MONEY).alias("revenue"), F.sum("quantity_ordered").alias("quantity"))
+    catalog = tables.product_catalog(spark, data_dir).select("product_code", "product_line", "msrp")
+    out = sold.join(catalog, "product_code").groupBy("product_line", "month_start").agg(
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.sum(F.col("quantity") * F.col("msrp")).cast(MONEY).alias("list_value"))
     return out.withColumn("realisation", _ratio(F.col("revenue"), F.col("list_value")))
 
 

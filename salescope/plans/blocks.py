@@ -8,8 +8,6 @@ the result. They document and exercise the pieces the reports are made of.
 
 from __future__ import annotations
 
-from importlib import resources
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +24,7 @@ from salescope.plans.deck import deck_inputs
 from salescope.plans.periods import facts_from_lines, periods_of
 from salescope.sources import tables
 from salescope.sources.load import to_report_schema
-from salescope.sources.sql_text import run_report_sql
+from salescope.sources.sql_text import packaged_report_sql, run_report_sql
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +40,8 @@ def scan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_sql_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """A packaged report statement run from its file over the ``sales`` view."""
-    path = str(resources.files("salescope.sources").joinpath("sql/top_history_lines.sql"))
-    return run_report_sql(spark, _lines(spark, data_dir), path, is_path=True, args={"k": 3, "lag": 2})
+    return run_report_sql(spark, _lines(spark, data_dir), packaged_report_sql("top_history_lines"),
+                          args={"k": 3, "lag": 2})
 
 
 # Projections and filters -------------------------------------------------------
@@ -104,8 +102,7 @@ def filter_scalar_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
 def cte_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region trend written as a chain of CTEs, one of which shadows
     ``sales`` while the earlier ones still read the base table."""
-    text = resources.files("salescope.sources").joinpath("sql/region_trend.sql").read_text()
-    return run_report_sql(spark, _lines(spark, data_dir), text)
+    return run_report_sql(spark, _lines(spark, data_dir), packaged_report_sql("region_trend"))
 
 
 def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,7 +321,7 @@ def fn_percent_change(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _scorecard_sums(spark, data_dir)
     return s.select("product_line", "cm", "pm1",
                     percent_change_half_up_2("cm", "pm1").alias("change_2dp"),
-                    percent_change_half_even("cm", "pm1").alias("change_whole"))
+                    percent_change_half_even("cm", "pm1").try_cast("int").alias("change_whole"))
 
 
 def fn_percent_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,8 +156,8 @@ def headline_change(trend: DataFrame, k: int = 3) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
     ).filter(F.col("n") == 2)
     change = percent_change_half_even("total", "previous_total")
-    with_pct = pair.select("month_start", "total", "previous_total", change.alias("change_pct"))
-    return with_pct.withColumn("change_label", signed_percent_label("change_pct"))
+    return pair.select("month_start", "total", "previous_total", change.try_cast("int").alias("change_pct"),
+                       signed_percent_label(change).alias("change_label"))
 
 
 def mix_share(mix: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:

@@ -59,8 +59,9 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     Recency is measured in days from the table's latest order date, not the
     clock. Quintile cut points come from mergeable quantile sketches.
     """
-    lines = tables.order_lines(spark, data_dir).filter(F.col("customer_id").isNotNull())
+    lines = tables.order_lines(spark, data_dir)
     anchor = periods_of(lines).anchor_date
+    lines = lines.filter(F.col("customer_id").isNotNull())
     customers = lines.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
         F.count_distinct("order_number").alias("frequency"),
@@ -91,27 +92,33 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("segment", segment)
 
 
-def _complete_months(spark: SparkSession, data_dir: str, months: int):
-    """Zero-filled monthly revenue per line over the ``months`` complete
-    months before the (possibly partial) anchor month."""
-    facts = facts_from_lines(tables.order_lines(spark, data_dir))
+def _monthly_history(facts: DataFrame, last: Column) -> DataFrame:
+    """Every line's monthly revenue from its first month up to ``last``, with 0
+    for months without a sale."""
+    monthly = facts.groupBy("product_line", "month_start").agg(F.sum("revenue").alias("revenue"))
+    firsts = monthly.groupBy("product_line").agg(F.min("month_start").alias("first_month"))
+    grid = explode_months(firsts, F.col("first_month"), last).drop("first_month")
+    return zero_filled(monthly, grid, ["product_line"], "month_start", "revenue", MONEY)
+
+
+def revenue_forecast_by_line(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
+    """Each line's revenue for the ``horizon`` months after the anchor month, from
+    a least-squares linear trend over all complete months since its first sale.
+
+    Every line gets its forecast: one that no longer sells has months of 0, and
+    one first sold in the anchor month repeats that month. The fit is five sums
+    per line, so it is one aggregation.
+    """
+    facts = facts_from_lines(tables.order_lines(spark, data_dir)).filter(F.col("order_date").isNotNull())
     p = periods_of(facts)
-    window = facts.filter(p.since(months) & (F.col("order_date") < p.lit(0)))
-    monthly = window.groupBy("product_line", "month_start").agg(F.sum("revenue").alias("revenue"))
-    keys = monthly.select("product_line").distinct()
-    grid = explode_months(keys, p.lit(months), p.lit(1))
-    return zero_filled(monthly, grid, ["product_line"], "month_start", "revenue", MONEY), p
-
-
-def revenue_forecast_by_line(spark: SparkSession, data_dir: str, fit_months: int = 12,
-                             horizon: int = 3) -> DataFrame:
-    """Each line's revenue for the ``horizon`` months after the anchor month,
-    from a least-squares linear trend over the ``fit_months`` complete months
-    before it. The fit is five sums per line, so it is one aggregation."""
-    filled, p = _complete_months(spark, data_dir, fit_months)
-    x = (month_index("month_start") - F.lit(month_index_of(p.month(fit_months)))).cast("double")
+    filled = _monthly_history(facts, p.lit(0))
+    w = Window.partitionBy("product_line")
+    filled = filled.withColumn("_first", F.min("month_start").over(w))
+    fitted = filled.filter((F.col("month_start") < p.lit(0)) | (F.col("_first") == p.lit(0)))
+    # Months before the anchor month are negative, so the trend is read off at 1, 2, 3.
+    x = (month_index("month_start") - month_index(p.lit(0))).cast("double")
     y = F.col("revenue").cast("double")
-    fit = filled.groupBy("product_line").agg(
+    fit = fitted.groupBy("product_line").agg(
         F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
         F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"))
     n, sx, sy, sxy, sxx = (F.col(c) for c in ("n", "sx", "sy", "sxy", "sxx"))
@@ -119,8 +126,7 @@ def revenue_forecast_by_line(spark: SparkSession, data_dir: str, fit_months: int
     slope = F.when(denom != 0, (n * sxy - sx * sy) / denom).otherwise(F.lit(0.0))
     fit = fit.withColumn("slope", slope).withColumn("intercept", (sy - F.col("slope") * sx) / n)
     ahead = fit.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    target_x = F.lit(fit_months) + F.col("step")
-    forecast = F.col("intercept") + F.col("slope") * target_x
+    forecast = F.col("intercept") + F.col("slope") * F.col("step")
     month = F.add_months(p.lit(0), F.col("step"))
     return ahead.select("product_line", month.alias("month_start"),
                         month_label(month).alias("month_label"),
@@ -129,23 +135,19 @@ def revenue_forecast_by_line(spark: SparkSession, data_dir: str, fit_months: int
                         F.col("n").cast("int").alias("fitted_months"))
 
 
-def month_index_of(d) -> int:
-    return d.year * 12 + d.month - 1 if d else 0
-
-
 def monthly_revenue_anomalies(spark: SparkSession, data_dir: str, baseline_months: int = 12,
                               min_baseline: int = 6, z_limit: float = 3.0) -> DataFrame:
-    """Complete product-line months whose revenue lies more than ``z_limit``
-    standard deviations from the line's previous ``baseline_months`` months
-    (zero-filled). Only flagged months are returned."""
+    """Product-line months whose revenue lies more than ``z_limit`` standard
+    deviations from the line's previous ``baseline_months`` months (zero-filled).
+
+    The anchor month, which a deck shows, is scored too; ``partial`` marks it, as
+    orders may still be missing. After a flat baseline any change is flagged,
+    with a NULL score. Only flagged months are returned.
+    """
     facts = facts_from_lines(tables.order_lines(spark, data_dir)) \
         .filter(F.col("order_date").isNotNull())
     p = periods_of(facts)
-    complete = facts.filter(F.col("order_date") < p.lit(0))
-    monthly = complete.groupBy("product_line", "month_start").agg(F.sum("revenue").alias("revenue"))
-    firsts = monthly.groupBy("product_line").agg(F.min("month_start").alias("first_month"))
-    grid = explode_months(firsts, F.col("first_month"), p.lit(1)).drop("first_month")
-    filled = zero_filled(monthly, grid, ["product_line"], "month_start", "revenue", MONEY)
+    filled = _monthly_history(facts, p.lit(0))
     w = Window.partitionBy("product_line").orderBy("month_start").rowsBetween(-baseline_months, -1)
     y = F.col("revenue").cast("double")
     scored = filled.select(
@@ -153,9 +155,10 @@ def monthly_revenue_anomalies(spark: SparkSession, data_dir: str, baseline_month
         F.count(y).over(w).alias("baseline_months"),
         F.avg(y).over(w).alias("baseline_mean"),
         F.stddev_samp(y).over(w).alias("baseline_std"))
-    z = (F.col("revenue").cast("double") - F.col("baseline_mean")) / F.col("baseline_std")
-    scored = scored.withColumn("z_score", F.when(F.col("baseline_std") > 0, z))
-    flagged = scored.filter((F.col("baseline_months") >= min_baseline)
-                            & (F.abs("z_score") > z_limit))
-    return flagged.withColumn("direction", F.when(F.col("z_score") > 0, "high").otherwise("low")) \
-        .withColumn("month_label", month_label("month_start"))
+    gap = F.col("revenue").cast("double") - F.col("baseline_mean")
+    scored = scored.withColumn("z_score", F.when(F.col("baseline_std") > 0, gap / F.col("baseline_std")))
+    unusual = F.when(F.col("baseline_std") > 0, F.abs("z_score") > z_limit).otherwise(F.abs(gap) >= 0.01)
+    flagged = scored.filter((F.col("baseline_months") >= min_baseline) & unusual)
+    return flagged.withColumn("direction", F.when(gap > 0, "high").otherwise("low")) \
+        .withColumn("month_label", month_label("month_start")) \
+        .withColumn("partial", F.col("month_start") == p.lit(0))

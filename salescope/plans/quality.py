@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from salescope.functions.columns import MONEY, month_start, revenue, utc_date
 from salescope.functions.text import normal_form
-from salescope.operators.joins import broadcast_checked
 from salescope.session import run_folder
 from salescope.sources import tables
 from salescope.sources.tables import LINE_KEY
@@ -63,29 +62,26 @@ def order_lines_latest_version(spark: SparkSession, data_dir: str,
 
 def unknown_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes on order lines that the catalogue does not hold (NULL included)."""
-    lines = tables.order_lines(spark, data_dir)
-    catalog = broadcast_checked(tables.product_catalog(spark, data_dir).select("product_code"))
-    unknown = lines.join(catalog, "product_code", "left_anti")
-    return unknown.groupBy("product_code").agg(
+    codes = tables.order_lines(spark, data_dir).groupBy("product_code").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum(revenue()).cast(MONEY).alias("revenue"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"))
+    return codes.join(tables.product_catalog(spark, data_dir).select("product_code"), "product_code", "left_anti")
 
 
 def catalog_line_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose typed product line differs from the catalogue's, and
     whether the difference is only spelling (case, blanks, composition)."""
-    lines = tables.order_lines(spark, data_dir)
-    catalog = broadcast_checked(tables.product_catalog(spark, data_dir)
-                                .select("product_code", F.col("product_line").alias("catalog_line")))
-    joined = lines.join(catalog, "product_code")
-    mismatched = joined.filter(F.col("product_line").isNull()
-                               | (F.col("product_line") != F.col("catalog_line")))
-    groups = mismatched.groupBy("product_code", "catalog_line",
-                                F.col("product_line").alias("typed_line")).agg(
+    typed = tables.order_lines(spark, data_dir).groupBy(
+        "product_code", F.col("product_line").alias("typed_line")).agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum(revenue()).cast(MONEY).alias("revenue"))
+    catalog = tables.product_catalog(spark, data_dir) \
+        .select("product_code", F.col("product_line").alias("catalog_line"))
+    groups = (typed.join(catalog, "product_code")
+              .filter(F.col("typed_line").isNull() | (F.col("typed_line") != F.col("catalog_line")))
+              .select("product_code", "catalog_line", "typed_line", "line_count", "revenue"))
     variant = F.coalesce(normal_form("typed_line") == normal_form("catalog_line"), F.lit(False))
     return groups.withColumn("variant_only", variant)
 
@@ -227,8 +223,7 @@ def revision_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables.order_lines(spark, data_dir)
     revisions = tables.order_revisions(spark, data_dir)
     orphans = revisions.join(lines.select(*LINE_KEY), LINE_KEY, "left_anti")
-    known = orphans.join(lines.select("order_number"), "order_number", "left_semi") \
-        .select("revision_id", F.lit(True).alias("order_known"))
-    flagged = orphans.join(known, "revision_id", "left")
+    orders = lines.select("order_number").distinct().withColumn("order_known", F.lit(True))
+    flagged = orphans.join(orders, "order_number", "left")
     return flagged.select("revision_id", "order_number", "order_line_number", "op", "revised_at",
                           F.coalesce("order_known", F.lit(False)).alias("order_known"))

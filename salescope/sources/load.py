@@ -58,9 +58,10 @@ def to_report_schema(df: DataFrame) -> DataFrame:
 
 def load_order_lines(df: DataFrame, target: str) -> DataFrame:
     """Check, convert and write order lines as a table partitioned by
-    ``month_start``; returns the table read back."""
+    ``month_start``; returns the table read back. Rows are gathered by month, so
+    that a month has few files, and a large month is split over several tasks."""
     out = to_report_schema(df)
-    out.write.mode("overwrite").partitionBy("month_start").parquet(target)
+    out.hint("rebalance", "month_start").write.mode("overwrite").partitionBy("month_start").parquet(target)
     spark = df.sparkSession
     return tables.read_back(spark, target, out.schema).select(*[n for n, _ in REPORT_COLUMNS], "month_start")
 

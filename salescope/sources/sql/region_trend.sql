@@ -1,45 +1,41 @@
--- Monthly revenue of the leading history product line over the trailing
--- twelve months, in its two leading history regions (territory key, North
--- American states split out). The last CTE is named sales and replaces the
--- view for the final query only; the CTEs before it, and its own body, still
--- read the registered view.
-WITH latest AS (
-  SELECT trunc(max(order_date), 'MM') AS m FROM sales
+-- Monthly revenue of the best history product line over the trailing twelve
+-- months, in its two best history regions. The order lines are aggregated once,
+-- by line, region and month; windows over that aggregate find the line and the
+-- regions. The CTE named sales replaces the view for everything after it, while
+-- its own body still reads the registered view.
+WITH sales AS (
+  SELECT product_line,
+         CASE WHEN territory = 'NA' THEN concat(country, '-', state) ELSE territory END AS region,
+         trunc(order_date, 'MM') AS month_start,
+         sum(quantity_ordered * price_each) AS revenue
+  FROM sales
+  WHERE order_date IS NOT NULL
+  GROUP BY ALL
 ),
-line_totals AS (
-  SELECT product_line, sum(quantity_ordered * price_each) AS revenue
+with_history AS (
+  SELECT *, max(month_start) OVER () AS anchor_month,
+         CASE WHEN month_start < add_months(max(month_start) OVER (), -1) THEN revenue END AS history,
+         month_start < add_months(max(month_start) OVER (), -1) AS in_history
   FROM sales
-  WHERE order_date < add_months((SELECT m FROM latest), -1)
-  GROUP BY product_line
 ),
-leader AS (
-  SELECT product_line FROM line_totals
-  ORDER BY revenue DESC NULLS LAST, product_line ASC NULLS LAST
-  LIMIT 1
+regions AS (
+  SELECT product_line, region, sum(history) AS revenue
+  FROM with_history WHERE in_history
+  GROUP BY product_line, region
 ),
-leader_regions AS (
-  SELECT area, row_number() OVER (ORDER BY amount DESC NULLS LAST, area ASC NULLS LAST) AS pos
-  FROM (
-    SELECT if(territory = 'NA', concat(country, '-', state), territory) AS area,
-           sum(quantity_ordered * price_each) AS amount
-    FROM sales
-    WHERE product_line = (SELECT product_line FROM leader)
-      AND order_date < add_months((SELECT m FROM latest), -1)
-    GROUP BY 1
-  ) per_area
-  ORDER BY amount DESC NULLS LAST, area ASC NULLS LAST
-  LIMIT 2
+lines AS (
+  SELECT *, sum(revenue) OVER (PARTITION BY product_line) AS line_revenue FROM regions
 ),
-sales AS (
-  SELECT s.*, r.pos
-  FROM sales s
-  JOIN leader_regions r ON if(s.territory = 'NA', concat(s.country, '-', s.state), s.territory) = r.area
-  WHERE s.product_line = (SELECT product_line FROM leader)
-    AND s.order_date >= add_months((SELECT m FROM latest), -11)
+ranked AS (
+  SELECT *,
+         dense_rank() OVER (ORDER BY line_revenue DESC NULLS LAST, product_line NULLS LAST) AS line_slot,
+         row_number() OVER (PARTITION BY product_line ORDER BY revenue DESC NULLS LAST, region NULLS LAST) AS slot
+  FROM lines
 )
-SELECT trunc(order_date, 'MM') AS month_start,
-       date_format(trunc(order_date, 'MM'), 'MMM-yyyy') AS month_label,
-       CAST(sum(if(pos = 1, quantity_ordered * price_each, NULL)) AS DECIMAL(33,2)) AS r1,
-       CAST(sum(if(pos = 2, quantity_ordered * price_each, NULL)) AS DECIMAL(33,2)) AS r2
-FROM sales
-GROUP BY 1, 2
+SELECT month_start, date_format(month_start, 'MMM-yyyy') AS month_label,
+       CAST(sum(h.revenue) FILTER (WHERE slot = 1) AS DECIMAL(33,2)) AS r1,
+       CAST(sum(h.revenue) FILTER (WHERE slot = 2) AS DECIMAL(33,2)) AS r2
+FROM with_history h
+JOIN ranked r ON h.product_line = r.product_line AND h.region = r.region
+WHERE line_slot = 1 AND slot <= 2 AND month_start >= add_months(anchor_month, -11)
+GROUP BY month_start

@@ -110,11 +110,13 @@ def test_forecast_matches_least_squares(spark, data_root):
     one = [r for r in got if r["product_line"] == "Vintage Roadsters"]
     assert len(one) == 3
     lines = tables.order_lines(spark, d)
-    monthly = (lines.filter((F.col("order_date") >= "2023-05-01") & (F.col("order_date") < "2024-05-01")
+    monthly = (lines.filter((F.col("order_date") < "2024-05-01")
                             & (F.col("product_line") == "Vintage Roadsters"))
                .groupBy(F.trunc("order_date", "month").alias("m"))
                .agg(F.sum(F.col("quantity_ordered") * F.col("price_each")).alias("v")).collect())
     ys = [float(v) for _, v in sorted((r["m"], r["v"]) for r in monthly)]
-    slope, intercept = np.polyfit(np.arange(12), ys, 1)
+    n = len(ys)
+    assert n == 40  # a sale in every month since January 2021
+    slope, intercept = np.polyfit(np.arange(n), ys, 1)
     for r, step in zip(sorted(one, key=lambda r: r["month_start"]), (1, 2, 3)):
-        assert abs(float(r["forecast_revenue"]) - (intercept + slope * (12 + step))) < 0.02
+        assert abs(float(r["forecast_revenue"]) - (intercept + slope * (n + step))) < 0.02
