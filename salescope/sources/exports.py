@@ -101,48 +101,64 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
                                "quantity_ordered", "order_date", "price_each"]])
 
 
+def put_run(df: DataFrame, path: str, run: int) -> None:
+    """Write ``df`` as the only output of ``run`` at ``path``, replacing an earlier try."""
+    df.withColumn("run", F.lit(run)).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(path)
+
+
+def unseen(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """``rows`` without those equal in every column to one of ``earlier``."""
+    if earlier is None:
+        return rows
+    earlier = earlier.select(*rows.columns)
+    return rows.join(earlier, [rows[c].eqNullSafe(earlier[c]) for c in rows.columns], "left_anti")
+
+
+def _last_run(table: DataFrame | None) -> int:
+    return (table.agg(F.max("run")).first()[0] or 0) if table is not None else 0
+
+
 def ingest_exports(raw: DataFrame, store: str, order_lines_table: str | None = None) -> DataFrame:
     """Append the accepted lines of export files not yet ingested to
-    ``store/accepted`` and their rejects to ``store/quarantine``; with
-    ``order_lines_table`` the new lines are also appended there in the
-    order-line layout (``loaded_at`` is the export time, ``city`` and
-    ``order_comment`` are NULL), under the same per-run partition.
-
-    Files already listed in ``store/files`` are skipped, and lines equal to
-    an accepted line already stored are not added again, so rerunning over
-    the same files adds nothing. The file list is written last: a run that
-    stops before it is redone in full, and its partial output is replaced
-    because every output is written per run under ``run=<first file>``.
+    ``store/accepted`` and, in the order-line layout, to ``order_lines_table``
+    (``store/order_lines`` unless named), and the rejects to ``store/quarantine``.
+    In the order-line table ``loaded_at`` is the export time; ``city`` and
+    ``order_comment`` are NULL.
+
+    A run first lists the files it takes in ``store/taken`` and last marks them in
+    ``store/done``. Everything it writes goes under its number, so a run that
+    stopped is done again from its own list, whatever files came since, and
+    replaces its partial output. Then a new run takes the files that none has
+    taken. Lines equal to an accepted line already stored are not added again.
     Returns the accepted lines now stored.
     """
     spark = raw.sparkSession
-    files_path, acc_path, quar_path = f"{store}/files", f"{store}/accepted", f"{store}/quarantine"
-    done = _read_or_none(spark, files_path)
-    todo = raw if done is None else raw.join(done.select("export_file"), "export_file", "left_anti")
-    run_id = todo.agg(F.min("export_file")).first()[0]
-    stored = _read_or_none(spark, acc_path)
-    if run_id is None:
-        return stored.select(*PARSED_COLUMNS) if stored is not None \
-            else accepted_lines(parse_exports(raw.limit(0)))
-    parsed = parse_exports(todo)
-    new = accepted_lines(parsed)
-    if stored is not None:
-        earlier = stored.filter(F.col("run") != run_id).select(*PARSED_COLUMNS)
-        new = new.join(earlier, [new[c].eqNullSafe(earlier[c]) for c in PARSED_COLUMNS], "left_anti")
+    order_lines_table = order_lines_table or f"{store}/order_lines"
+    while True:
+        taken = tables.read_if_stored(spark, f"{store}/taken")
+        run = _last_run(taken)
+        if run > _last_run(tables.read_if_stored(spark, f"{store}/done")):
+            _ingest_run(raw, taken.where(F.col("run") == run).select("export_file"), store, order_lines_table, run)
+            continue
+        put_run(unseen(raw.select("export_file").distinct(), taken), f"{store}/taken", run + 1)
+        if _last_run(tables.read_if_stored(spark, f"{store}/taken")) == run:
+            break
+    stored = tables.read_if_stored(spark, f"{store}/accepted")
+    return accepted_lines(parse_exports(raw.limit(0))) if stored is None else stored.select(*PARSED_COLUMNS)
+
+
+def _ingest_run(raw: DataFrame, files: DataFrame, store: str, order_lines_table: str, run: int) -> None:
+    """Write all outputs of one run over ``files``."""
+    parsed = parse_exports(raw.join(files, raw["export_file"].eqNullSafe(files["export_file"]), "left_semi"))
+    stored = tables.read_if_stored(raw.sparkSession, f"{store}/accepted")
+    earlier = None if stored is None else stored.where(F.col("run") < run)
     # Materialise before writing next to the table it was compared with.
-    new = new.checkpoint()
-    tag = F.lit(run_id)
-
-    def put(df: DataFrame, path: str) -> None:
-        df.withColumn("run", tag).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(path)
-
-    put(new, acc_path)
-    put(quarantined_lines(parsed), quar_path)
-    if order_lines_table:
-        put(as_order_lines(new, parsed), order_lines_table)
-    put(todo.select("export_file").distinct(), files_path)
-    return spark.read.parquet(acc_path).select(*PARSED_COLUMNS)
+    new = unseen(accepted_lines(parsed), earlier).checkpoint()
+    put_run(new, f"{store}/accepted", run)
+    put_run(quarantined_lines(parsed).distinct(), f"{store}/quarantine", run)
+    put_run(as_order_lines(new, parsed), order_lines_table, run)
+    put_run(files, f"{store}/done", run)
 
 
 def as_order_lines(accepted: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -157,13 +173,6 @@ def as_order_lines(accepted: DataFrame, parsed: DataFrame) -> DataFrame:
                         first_seen["loaded_at"])
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def export_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Parse the export files into typed order lines, quarantine the rest,
     and keep re-sent lines once."""

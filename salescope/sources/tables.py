@@ -7,6 +7,7 @@ scan and pushes comparisons on bare columns down to the Parquet reader.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -72,3 +73,14 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     """A table just written, read with the schema it was written with, so an
     empty (partition-less) table still reads back with all its columns."""
     return spark.read.schema(schema).parquet(path)
+
+
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if no rows were ever written there. Any
+    other failure to read is raised: it must not look like an empty table."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salescope.sources.tables import read_if_stored
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -64,9 +66,8 @@ def changelog_sink(path: str, also: Callable[[DataFrame, int], None] | None = No
 
 
 def _latest_snapshot(spark: SparkSession, path: str, below: int | None = None) -> int | None:
-    try:
-        marks = spark.read.parquet(f"{path}_snapshots")
-    except Exception:
+    marks = read_if_stored(spark, f"{path}_snapshots")
+    if marks is None:
         return None
     if below is not None:
         marks = marks.filter(F.col("batch_id") < below)
@@ -75,9 +76,8 @@ def _latest_snapshot(spark: SparkSession, path: str, below: int | None = None) -
 
 def _log_since_snapshot(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
     """The changelog from the latest snapshot on (before batch ``below``)."""
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
+    log = read_if_stored(spark, path)
+    if log is None:
         return None
     start = _latest_snapshot(spark, path, below)
     if start is not None:
@@ -114,7 +114,5 @@ def current_table(spark: SparkSession, path: str, keys: Sequence[str], values: S
 
 def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows appended through ``write_batch`` (empty with ``schema`` if none)."""
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    log = read_if_stored(spark, path)
+    return spark.createDataFrame([], schema) if log is None else log.drop("batch_id")

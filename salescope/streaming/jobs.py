@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from salescope.functions.columns import MONEY, month_start, revenue
 from salescope.operators.ranking import top_k
 from salescope.plans.quality import REVISED_FIELDS, is_late, latest_versions, revision_state
-from salescope.sources.exports import PARSED_COLUMNS, accepted_lines, parse_exports, quarantined_lines
-from salescope.sources.tables import LINE_KEY, ORDER_LINE_SCHEMA
+from salescope.sources.exports import accepted_lines, parse_exports, quarantined_lines, unseen
+from salescope.sources.tables import LINE_KEY, ORDER_LINE_SCHEMA, read_if_stored
 from salescope.streaming.changelog import (changelog_sink, current_table, read_log,
                                            run_to_completion, use_rocksdb_state, write_batch)
+from salescope.streaming.merged import MergedLines
 
 
 def landing_stream(spark: SparkSession, landing: str, files_per_batch: int = 1,
@@ -198,22 +199,20 @@ def stream_export_ingest(spark: SparkSession, landing: str, state: str,
     ``<state>/quarantine`` with file, line and reason; accepted lines not
     already accepted in an earlier batch go to ``<state>/accepted``. The file
     source records every file it has read in the checkpoint, so a file is
-    processed once; a replayed batch rewrites only its own output."""
+    processed once; a replayed batch rewrites only its own output. A file that
+    lands again under another name adds nothing to either table."""
     raw = landing_stream(spark, landing, files_per_batch)
     accepted_path, quarantine_path = f"{state}/accepted", f"{state}/quarantine"
 
+    def put_new(rows: DataFrame, batch_id: int, path: str) -> None:
+        stored = read_if_stored(spark, path)
+        earlier = None if stored is None else stored.filter(F.col("batch_id") < batch_id)
+        write_batch(unseen(rows, earlier).checkpoint(), batch_id, path)
+
     def sink(df: DataFrame, batch_id: int) -> None:
         parsed = parse_exports(df)
-        new = accepted_lines(parsed)
-        try:
-            earlier = spark.read.parquet(accepted_path).filter(F.col("batch_id") < batch_id) \
-                .select(*PARSED_COLUMNS)
-            new = new.join(earlier, [new[c].eqNullSafe(earlier[c]) for c in PARSED_COLUMNS], "left_anti")
-        except Exception:
-            pass
-        new = new.checkpoint()
-        write_batch(new, batch_id, accepted_path)
-        write_batch(quarantined_lines(parsed), batch_id, quarantine_path)
+        put_new(accepted_lines(parsed), batch_id, accepted_path)
+        put_new(quarantined_lines(parsed).distinct(), batch_id, quarantine_path)
 
     run_to_completion(raw, sink, f"{state}/checkpoint", output_mode="append")
     return read_log(spark, accepted_path, ACCEPTED_SCHEMA)
@@ -235,48 +234,28 @@ def stream_revision_upsert(spark: SparkSession, order_lines: DataFrame, landing:
     (revised_at, revision_id), so a revision arriving after a later one never
     overwrites it and batch boundaries do not matter.
 
-    The table is split into ``buckets`` hash buckets of the line key; a batch
-    rewrites only the buckets it touches, by dynamic partition overwrite.
-    Applying a line's full revision state is idempotent, so a batch replayed
-    after a failure leaves the same table."""
+    The table is split into ``buckets`` hash buckets of the line key, and a batch
+    rewrites only those it touches. Applying a line's full revision state is
+    idempotent, so a batch replayed after a failure leaves the same table.
+    Deleted lines stay in it, marked as removed, but are not returned."""
     use_rocksdb_state(spark)
-    current_path = f"{state}/current"
-    bucket = F.pmod(F.xxhash64(*LINE_KEY), F.lit(buckets)).cast("int")
-    if not _exists(spark, current_path):
-        # Deleted lines stay as tombstones, so every touched bucket is
-        # rewritten even when all of its lines are gone.
-        start = latest_versions(order_lines).drop("versions") \
-            .withColumn("last_revised_at", F.lit(None).cast("timestamp")) \
-            .withColumn("removed", F.lit(False))
-        start.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(current_path)
-    schema = spark.read.parquet(current_path).schema
-    columns = [f.name for f in schema.fields if f.name != "bucket"]
+    start = latest_versions(order_lines).drop("versions") \
+        .withColumn("last_revised_at", F.lit(None).cast("timestamp")).withColumn("removed", F.lit(False))
+    table = MergedLines(spark, f"{state}/current", start.schema, buckets)
+    if not table.exists():
+        table.write(start, -1)
+        table.commit(-1)
+
+    def revised(rows: DataFrame, batch: DataFrame) -> DataFrame:
+        new = {c: F.coalesce(F.col(f"s.new_{c}"), F.col(f"r.{c}")) for c in REVISED_FIELDS}
+        new["last_revised_at"] = F.coalesce("s.last_revised_at", "r.last_revised_at")
+        new["removed"] = F.col("r.removed") | F.coalesce("s.deleted", F.lit(False))
+        return rows.alias("r").join(batch.alias("s"), LINE_KEY, "left").select(
+            *[new.get(c, F.col(c)).alias(c) for c in rows.columns])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(bucket.alias("bucket")).distinct()
-        rows = spark.read.schema(schema).parquet(current_path) \
-            .join(F.broadcast(touched), "bucket").drop("bucket")
-        joined = rows.alias("r").join(batch.alias("s"), LINE_KEY, "left")
-        merged = joined.select(*[
-            F.coalesce(F.col(f"s.new_{c}"), F.col(f"r.{c}")).alias(c) if c in REVISED_FIELDS
-            else (F.coalesce(F.col("s.last_revised_at"), F.col("r.last_revised_at")).alias(c)
-                  if c == "last_revised_at"
-                  else ((F.col("r.removed") | F.coalesce(F.col("s.deleted"), F.lit(False))).alias(c)
-                        if c == "removed" else F.col(c)))
-            for c in columns])
-        out = merged.withColumn("bucket", bucket).checkpoint()
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("bucket").parquet(current_path)
+        table.merge(batch, batch_id, revised)
 
     revisions = landing_stream(spark, landing, files_per_batch)
     run_to_completion(revision_state(revisions), merge, f"{state}/checkpoint")
-    current = spark.read.schema(schema).parquet(current_path)
-    return current.filter(~F.col("removed")).drop("bucket", "removed")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    return table.read().filter(~F.col("removed")).drop("removed")

@@ -1,0 +1,66 @@
+"""The current state of every order line, as a table that changes are merged into.
+
+The table is split into hash buckets of the line key. A batch writes new folders
+for the buckets it touches and then a short list that names them; each bucket's
+rows are in the folder listed last. Nothing that is being read is overwritten, and
+a stop before the list is written leaves the table as it was.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from salescope.sources.tables import LINE_KEY, read_if_stored
+
+
+class MergedLines:
+    """A table of order lines below ``path``, with the columns of ``schema``. The
+    number of ``buckets`` must stay the same for one table."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, buckets: int = 64):
+        self.spark, self.path, self.schema, self.buckets = spark, path, schema, buckets
+        self.bucket = F.pmod(F.xxhash64(*LINE_KEY), F.lit(buckets)).cast("int")
+
+    def _listed(self, before: int | None = None) -> dict[int, int]:
+        """The latest batch (below ``before``) of each bucket: one entry a bucket."""
+        listed = read_if_stored(self.spark, f"{self.path}/batches")
+        if listed is None:
+            return {}
+        if before is not None:
+            listed = listed.where(F.col("batch") < before)
+        return {r["bucket"]: r["batch"] for r in listed.groupBy("bucket").agg(F.max("batch").alias("batch")).collect()}
+
+    def exists(self) -> bool:
+        return bool(self._listed())
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Write ``rows`` as new folders of their buckets; the table does not change yet."""
+        rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket") \
+            .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/rows/batch={batch}")
+
+    def commit(self, batch: int) -> None:
+        """List the folders that ``batch`` wrote; from now on they are the table."""
+        written = read_if_stored(self.spark, f"{self.path}/rows/batch={batch}")
+        if written is not None:
+            written.select("bucket").distinct().coalesce(1).write.mode("overwrite") \
+                .parquet(f"{self.path}/batches/batch={batch}")
+
+    def read(self, before: int | None = None, touched: set[int] | None = None) -> DataFrame:
+        """The table, as it was before a batch and in some buckets only if asked."""
+        paths = [f"{self.path}/rows/batch={batch}/bucket={bucket}" for bucket, batch in self._listed(before).items()
+                 if touched is None or bucket in touched]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def merge(self, changes: DataFrame, batch: int, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Rewrite the buckets of ``changes`` as ``apply(rows, changes)``. A batch
+        that is run again starts from the same rows and replaces its own output."""
+        changes = changes.checkpoint()
+        touched = {r[0] for r in changes.select(self.bucket).distinct().collect()}
+        self.write(apply(self.read(batch, touched), changes), batch)
+        self.commit(batch)
