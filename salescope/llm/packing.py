@@ -33,38 +33,69 @@ GROUPS = 64
 # Distinct words that fill one of the two generations of ids a worker remembers.
 REMEMBERED = 300_000
 SEPARATOR = 0
+# Marks that can end a word, and how the vocabulary's special tokens begin, which
+# are matched as they stand.
+MARKS = b".,;:!?\")]}"
+SPECIAL = b"<|"
 
 _known: dict[str, tuple] = {}
 
 
 def _word_ids(path: str):
-    """The tokenizer at ``path`` and the ids of words it has met in this worker."""
+    """The tokenizer at ``path``, which of its ids end a word, and the ids of words
+    it has met in this worker."""
     if path not in _known:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        _known[path] = (Tokenizer.from_file(path), {}, {})
+        tokenizer = Tokenizer.from_file(path)
+        last = np.zeros(tokenizer.get_vocab_size(), bool)
+        suffix = tokenizer.model.end_of_word_suffix
+        last[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        _known[path] = (tokenizer, last, {}, {})
     return _known[path]
 
 
+def _encode(tokenizer, last: np.ndarray, words: set[bytes], known: dict[bytes, bytes]) -> None:
+    """Add the ids of ``words`` to ``known``. Marks that end a word stand apart
+    from the letter or digit before them, so ``word`` and ``word,`` share its ids."""
+    ends = {}
+    for word in words:
+        stem = word.rstrip(MARKS)
+        if len(stem) < len(word) and stem[-1:].isalnum() and SPECIAL not in word:
+            ends[word] = stem, word[len(stem):]
+    new = words.difference(ends).union(*ends.values()).difference(known)
+    # Words of letters alone go as one text, whose ids are parted at word ends.
+    letters = [word for word in new if word.isalpha()]
+    ids = np.array(tokenizer.encode_batch_fast([b" ".join(letters).decode()], add_special_tokens=False)[0].ids, "<u4")
+    at, ids = [0, *(4 * np.flatnonzero(last[ids]) + 4).tolist()], ids.tobytes()
+    known.update((word, ids[a:b]) for word, a, b in zip(letters, at, at[1:]))
+    new = list(new.difference(letters))
+    for word, got in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+        ids = got.ids
+        known[word] = struct.pack(f"<{len(ids)}I", *ids)
+    for word, (stem, marks) in ends.items():
+        known[word] = known[stem] + known[marks]
+
+
 def token_ids(column: pa.Array, path: str) -> list[bytes]:
     """Each text's ids as little-endian 32-bit numbers, with the separator last.
 
-    White space always ends a token of this vocabulary, so words are encoded once
-    each and joined.
+    The vocabulary is one of lower-case words: white space always ends a token and
+    A-Z count as a-z, so words are encoded once each and joined.
     """
-    tokenizer, known, older = _word_ids(path)
+    tokenizer, last, known, older = _word_ids(path)
     data, offsets = text_bytes(column)
     text = data.tobytes()
+    if SPECIAL not in text:
+        text = text.lower()
     documents = [text[a:b].split() for a, b in zip(offsets, offsets[1:])]
     if len(known) > REMEMBERED:
-        _known[path] = (tokenizer, {}, known)
-        tokenizer, known, older = _known[path]
-    new = {w for words in documents for w in words if w not in known}
-    met = new & older.keys()
+        _known[path] = (tokenizer, last, {}, known)
+        known, older = _known[path][2:]
+    new = set().union(*documents).difference(known)
+    met = new.intersection(older)
     known.update((w, older[w]) for w in met)
-    new = list(new - met)
-    for word, got in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-        known[word] = struct.pack(f"<{len(got)}I", *got.ids)
+    _encode(tokenizer, last, new - met, known)
     end = np.array([SEPARATOR], "<u4").tobytes()
     return [b"".join([known[w] for w in words]) + end for words in documents]
 
