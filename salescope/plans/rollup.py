@@ -12,6 +12,7 @@ again from the last committed version, neither losing nor double counting.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,7 +69,9 @@ def _committed_versions(spark: SparkSession, store: str) -> list[int]:
     try:
         markers = spark.read.text(f"{store}/v=*/_COMMITTED", wholetext=True) \
             .select(F.input_file_name().alias("f")).collect()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     out = []
     for row in markers:

@@ -184,7 +184,9 @@ def reconcile_files(raw: DataFrame) -> DataFrame:
     """Per export file: lines, accepted, rejected, repeats of an earlier
     accepted line (by export time, file, line) and the first export time."""
     parsed = parse_exports(raw)
-    w = Window.partitionBy("accepted", *PARSED_COLUMNS).orderBy("exported_at", "export_file", "line_no")
+    # Rejected lines are no repeats of each other; a key of their own spreads them.
+    own = F.when(~F.col("accepted"), F.xxhash64("export_file", "line_no"))
+    w = Window.partitionBy("accepted", own, *PARSED_COLUMNS).orderBy("exported_at", "export_file", "line_no")
     marked = parsed.withColumn(
         "repeat", F.when(F.col("accepted"), F.row_number().over(w) > 1).otherwise(False))
     return marked.groupBy("export_file").agg(
