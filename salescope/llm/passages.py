@@ -20,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.words import Words, mix, slices, split_words, text_bytes, windows
+from salescope.llm.words import Words, mix, sequence_hashes, slices, split_words, text_bytes, windows
 from salescope.sources.tables import read_table
 
 # Characters of text whose hashes one bucket holds.
 BUCKET_CHARACTERS = 16_000_000
 SLICE = 1 << 20
-PACKED = "bucket long, docs binary, first binary, at binary, hashes binary"
+PACKED = "bucket long, docs binary, sizes binary, origins binary, at binary, hashes binary"
 
 
 def _planes(numbers: np.ndarray) -> bytes:
@@ -39,40 +39,63 @@ def _numbers(planes: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
-def _send(docs: np.ndarray, words: Words, at: np.ndarray, hashes: np.ndarray, width: type,
+def _marks(words: Words) -> np.ndarray:
+    """A number for each text, which tells apart texts that share a doc_id."""
+    return (sequence_hashes(words.hashes, words.first[:-1], words.first[1:]) >> np.uint64(33)).astype(np.int64)
+
+
+def _send(docs: np.ndarray, words: Words, marks: np.ndarray, at: np.ndarray, hashes: np.ndarray, width: type,
           buckets: int) -> Iterator[pa.RecordBatch]:
-    """The hashes of the words at ``at``, one row a bucket. The bucket takes the
-    upper half of a hash, the row keeps its lower bytes."""
+    """The hashes of the words at ``at``, one row a bucket, with the documents they
+    are from. The bucket takes the upper half of a hash, the row keeps its lower bytes."""
     bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     found, starts = np.unique(bucket[order], return_index=True)
     low = mix(hashes).astype(width) if width is np.uint64 else hashes.astype(width)
-    first = words.first.astype(np.int32).tobytes()
-    rows = [(b, docs.tobytes(), first, _planes(at[o].astype(np.uint32)), low[o].tobytes())
-            for b, o in zip(found.tolist(), np.split(order, starts[1:]))]
+    owner = np.searchsorted(words.first, at, "right") - 1
+    origins = (marks << 32) - words.first[:-1]
+    rows = []
+    for b, o in zip(found.tolist(), np.split(order, starts[1:])):
+        own, sizes = np.unique(owner[o], return_counts=True)
+        rows.append((b, _planes(docs[own]), _planes(sizes.astype(np.uint32)), _planes(origins[own]),
+                     _planes(at[o].astype(np.uint32)), low[o].tobytes()))
     if rows:
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(zip(*rows))],
-            ["bucket", "docs", "first", "at", "hashes"])
+            ["bucket", "docs", "sizes", "origins", "at", "hashes"])
 
 
 def _receive(table: pa.Table, width: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All entries of a bucket: document, position in it, and hash."""
+    """All entries of a bucket: document, place in it (above its mark), and hash."""
     docs, places, hashes = [], [], []
-    for ids, first, at, low in zip(*(table.column(c).to_pylist() for c in ("docs", "first", "at", "hashes"))):
-        at, first = _numbers(at, np.uint32).astype(np.int64), np.frombuffer(first, np.int32)
-        owner = np.searchsorted(first, at, "right") - 1
-        docs.append(np.frombuffer(ids, np.int64)[owner])
-        places.append((at - first[owner]).astype(np.int32))
+    for ids, sizes, origins, at, low in zip(*(table.column(c).to_pylist() for c in
+                                              ("docs", "sizes", "origins", "at", "hashes"))):
+        sizes = _numbers(sizes, np.uint32)
+        docs.append(np.repeat(_numbers(ids, np.int64), sizes))
+        places.append(_numbers(at, np.uint32) + np.repeat(_numbers(origins, np.int64), sizes))
         hashes.append(np.frombuffer(low, width))
     return np.concatenate(docs), np.concatenate(places), np.concatenate(hashes)
 
 
-def _by_document(docs: np.ndarray, places: np.ndarray) -> pa.Table:
-    order = np.argsort(docs, kind="stable")
+def _by_part(docs: np.ndarray, places: np.ndarray, parts: int) -> pa.Table:
+    """Places found in a bucket, one row for each part of the documents."""
+    part = (mix(docs.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((places, docs, part))
+    found, starts = np.unique(part[order], return_index=True)
+    split = np.split(order, starts[1:]) if len(found) else []
+    return pa.table({"part": found,
+                     "docs": pa.array([_planes(docs[o]) for o in split], pa.binary()),
+                     "places": pa.array([_planes(places[o]) for o in split], pa.binary())})
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """All places of a part's documents, one row for each document."""
+    docs, places = (np.concatenate([_numbers(x, kind) for x in table.column(c).to_pylist()])
+                    for c, kind in (("docs", np.int64), ("places", np.int64)))
+    order = np.lexsort((places, docs))
     ids, starts = np.unique(docs[order], return_index=True)
     return pa.table({"doc_id": ids, "places": pa.array(
-        [p.tobytes() for p in np.split(places[order], starts[1:])] if len(ids) else [], pa.binary())})
+        [_planes(p) for p in np.split(places[order], starts[1:])], pa.binary())})
 
 
 def _runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +105,7 @@ def _runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
 
 
-def _hits(table: pa.Table, step: int) -> pa.Table:
+def _hits(table: pa.Table, step: int) -> tuple[np.ndarray, np.ndarray]:
     """Probes that hit an anchor, and hit anchors: places whose hash occurs more
     than once and at least once at a multiple of ``step``."""
     docs, places, hashes = _receive(table, np.uint32)
@@ -90,10 +113,10 @@ def _hits(table: pa.Table, step: int) -> pa.Table:
     sizes = np.diff(np.append(starts, len(order)))
     anchored = np.logical_or.reduceat(places[order] % step == 0, starts)
     hit = order[np.repeat((sizes > 1) & anchored, sizes)]
-    return _by_document(docs[hit], places[hit])
+    return docs[hit], places[hit]
 
 
-def _repeats(table: pa.Table) -> pa.Table:
+def _repeats(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Places whose passage also starts earlier: in a smaller document, or before."""
     docs, places, hashes = _receive(table, np.uint64)
     order = np.lexsort((places, docs, hashes))
@@ -101,17 +124,18 @@ def _repeats(table: pa.Table) -> pa.Table:
     starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
     group = np.repeat(starts, np.diff(np.append(starts, len(order))))
     later = (docs != docs[group]) | (places != places[group])
-    return _by_document(docs[later], places[later])
+    return docs[later], places[later]
 
 
-def _covered(words: Words, places: list[list[bytes] | None], length: int) -> np.ndarray:
+def _covered(words: Words, places: list[bytes | None], length: int) -> np.ndarray:
     """Which words lie in a run of ``length`` words from one of each text's places."""
     change = np.zeros(len(words.hashes) + length + 1, np.int32)
-    for first, parts in zip(words.first, places):
-        for part in parts or []:
-            at = first + np.unique(np.frombuffer(part, np.int32))
-            np.add.at(change, at, 1)
-            np.add.at(change, at + length, -1)
+    for first, mark, own in zip(words.first, _marks(words), places):
+        if own:
+            at = np.unique(_numbers(own, np.int64))
+            at = first + (at[at >> 32 == mark] & 0xFFFFFFFF)
+            change[at] += 1
+            change[at + length] -= 1
     return np.cumsum(change)[:len(words.hashes)] > 0
 
 
@@ -125,6 +149,14 @@ def _packed(docs: DataFrame, chosen: Callable, width: type, buckets: int) -> Dat
     return docs.mapInArrow(send, PACKED)
 
 
+def _places(packed: DataFrame, find: Callable, parts: int) -> DataFrame:
+    """(doc_id, places) that ``find`` picks from the buckets. They travel packed for
+    many documents at once, as most documents have places in many buckets."""
+    return (packed.groupBy("bucket")
+            .applyInArrow(lambda t: _by_part(*find(t), parts), "part long, docs binary, places binary")
+            .groupBy("part").applyInArrow(_by_document, "doc_id long, places binary"))
+
+
 def drop_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     """(doc_id, n_words, n_removed, kept_text) of every row of ``docs``.
 
@@ -132,8 +164,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     if a run of ``length`` words that covers it also starts earlier, in a document
     with a smaller doc_id or further up in its own; runs are judged on the text as
     it came. What is left is joined with single spaces. NULL and empty texts have no
-    words. Rows that share a doc_id count as one document and lose only what stands
-    earlier than all of them; rows without one keep their text. Other columns are
+    words. Repeated rows count as one document and lose the same words. Texts that
+    share only their doc_id are documents of their own, in an order that their words
+    decide; rows without a doc_id keep their text. Other columns are
     ignored.
     """
     step = length // 2
@@ -142,28 +175,25 @@ def drop_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     size = named.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(1, math.ceil(size / BUCKET_CHARACTERS))
 
-    def every_window(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def every_window(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashes, at, _ = windows(words, step)
-        return at, hashes
+        return np.zeros(len(batch), np.int64), at, hashes
 
-    hits = (_packed(named, every_window, np.uint32, buckets).groupBy("bucket")
-            .applyInArrow(lambda t: _hits(t, step), "doc_id long, places binary")
-            .groupBy("doc_id").agg(F.collect_list("places").alias("places")))
+    hits = _places(_packed(named, every_window, np.uint32, buckets), lambda t: _hits(t, step), buckets)
 
-    def around_hits(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def around_hits(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashes, at, _ = windows(words, length)
         hit = np.zeros(len(words.hashes) + 1, np.int64)
-        for first, parts in zip(words.first, batch.column("places").to_pylist()):
-            for part in parts or []:
-                hit[first + np.frombuffer(part, np.int32) + 1] = 1
+        for first, count, own in zip(words.first, words.counts, batch.column("places").to_pylist()):
+            if own:
+                at_hit = _numbers(own, np.int64)
+                hit[first + at_hit[at_hit < count] + 1] = 1
         before = np.cumsum(hit)
         holds = before[at + length - step + 1] > before[at]
-        return at[holds], hashes[holds]
+        return _marks(words), at[holds], hashes[holds]
 
     # Both joins have the same left side, so the texts are shuffled once for both.
-    repeats = (_packed(rows.join(hits, "doc_id", "left"), around_hits, np.uint64, buckets).groupBy("bucket")
-               .applyInArrow(_repeats, "doc_id long, places binary")
-               .groupBy("doc_id").agg(F.collect_list("places").alias("places")))
+    repeats = _places(_packed(rows.join(hits, "doc_id", "left"), around_hits, np.uint64, buckets), _repeats, buckets)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -45,7 +45,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(31))
 
 
-def _sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of ``values[start:end]`` for each pair of ``starts`` and ``ends``."""
     sums = np.zeros(len(values) + 1, _U)
     np.cumsum(values * _power(_BASE, len(values)), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(values) + 1)[starts])
@@ -103,7 +104,7 @@ def split_words(column: pa.Array | pa.ChunkedArray, lower: bool = False,
     stops[inner] = word[1:-1][inner]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     values = (_lower_values if lower else _byte_values)[data]
-    return Words(_sequence_hashes(values, starts, ends), np.searchsorted(starts, offsets),
+    return Words(sequence_hashes(values, starts, ends), np.searchsorted(starts, offsets),
                  starts, ends, data)
 
 
@@ -118,7 +119,7 @@ def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     the number of such runs in each text."""
     counts = np.maximum(words.counts - length + 1, 0)
     at = ranges(words.first[:-1], counts)
-    return _sequence_hashes(words.hashes, at, at + length), at, counts
+    return sequence_hashes(words.hashes, at, at + length), at, counts
 
 
 def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +127,7 @@ def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     and their number. A shorter text is one shingle; a text without words has none."""
     hashes, _, counts = windows(words, length)
     short = np.flatnonzero((counts == 0) & (words.counts > 0))
-    whole = _sequence_hashes(words.hashes, words.first[short], words.first[short + 1])
+    whole = sequence_hashes(words.hashes, words.first[short], words.first[short + 1])
     at = np.cumsum(counts) - counts
     sets = [np.unique(hashes[a:a + n]) for a, n in zip(at, counts)]
     for t, h in zip(short, whole):

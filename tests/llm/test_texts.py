@@ -96,6 +96,17 @@ def test_repeated_passages_match_all_windows(docs, rows):
         assert r.kept_text == " ".join(w for w, g in zip(own, gone) if not g)
 
 
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
+    # Made-up words; the long text repeats the first one at a place the short one does not have.
+    shared, other, short = ([f"{k}{i}" for i in range(40)] for k in "abc")
+    sample = [(1, " ".join(shared)), (5, " ".join(other + shared)), (5, " ".join(short)), (5, "few words"),
+              (6, " ".join(short))]
+    got = passages.drop_repeated_passages(spark.createDataFrame(sample, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in got) == sorted([
+        (1, 40, 0, " ".join(shared)), (5, 80, 40, " ".join(other)), (5, 40, 0, " ".join(short)),
+        (5, 2, 0, "few words"), (6, 40, 40, "")])
+
+
 def one_word_apart(a, b):
     if abs(len(a) - len(b)) > 1:
         return False
