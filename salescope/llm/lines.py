@@ -82,9 +82,8 @@ def drop_repeated_lines(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFr
     NULL. Rows equal in doc_id and text keep the same lines. The result has the
     columns of ``docs``, whatever their names; an ``n_chars`` column is counted anew.
     """
-    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"),
-                       docs["doc_id"].alias("doc"), F.xxhash64(docs["text"]).alias("same"),
-                       F.split(docs["text"], "\n").alias("lines"))
+    key = [docs["doc_id"].alias("doc"), F.xxhash64(docs["text"]).alias("same")]
+    rows = docs.select(*key, F.split(docs["text"], "\n").alias("lines"))
     blanks = " \t\r"
     lines = (rows.select("doc", "same", F.posexplode("lines").alias("at", "line"))
              .withColumn("line", F.trim("line", F.lit(blanks))).where("line <> ''")
@@ -112,8 +111,10 @@ def drop_repeated_lines(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFr
                      lambda i: F.trim(F.get("lines", i), F.lit(blanks)) == "")
     order = F.array_sort(F.concat(F.coalesce("kept", F.array().cast("array<int>")), blank))
     text = F.when(F.col("lines").isNotNull(), F.array_join(F.transform(order, lambda i: F.get("lines", i)), "\n"))
-    cleaned = rows.join(kept, rows["doc"].eqNullSafe(kept["doc"]) & (rows["same"] == kept["same"]), "left")
-    cleaned = cleaned.select("row", text.alias("text"))
+    # Texts are split after the join, so that they are shuffled once.
+    whole = docs.select(*key, F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"))
+    cleaned = (whole.join(kept, whole["doc"].eqNullSafe(kept["doc"]) & (whole["same"] == kept["same"]), "left")
+               .select("row", "kept", F.split("row.text", "\n").alias("lines")).select("row", text.alias("text")))
     new = {"text": F.col("text"), "n_chars": F.length("text")}
     columns = [(new[c].cast(docs.schema[c].dataType) if c in new else F.col(f"row.`{c}`")).alias(c)
                for c in docs.columns]
