@@ -352,10 +352,7 @@ def shape_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region trend as chart points, series named by the ranked regions."""
     facts, p = deck_inputs(spark, data_dir)
     trend, regions = deck.region_trend(facts, p)
-    points = deck.chart_series(trend, "r", 2)
-    names = regions.select(F.col("slot").alias("series_pos"), F.col("region").alias("region"))
-    return points.join(F.broadcast(names), "series_pos", "left") \
-        .withColumn("series", F.coalesce("region", "series")).drop("region")
+    return deck.chart_series(trend, "r", 2, names=regions.select("slot", F.col("region").alias("name")))
 
 
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,7 +369,8 @@ def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
               "report_headline_change": 2, "report_scorecard": 3, "scorecard_table_cells": 3,
               "report_product_mix": 4, "report_mix_share": 4, "report_top6_trend": 4,
               "chart_series_long": 4, "report_region_trend": 5, "report_top_regions": 5,
-              "report_best_month": 5, "card_text_set": 2}
+              "report_best_month": 5, "card_text_set": 2, "top3_chart": 2, "mix_chart": 4,
+              "mix_card_texts": 4, "region_chart": 5, "best_month_card_texts": 5}
     parts = []
     for name, df in deck_datasets(facts, p, shapes=True).items():
         order = [F.col(c).asc_nulls_last() for c in df.columns]

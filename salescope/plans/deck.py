@@ -12,6 +12,8 @@ data is the partial-aggregated ``groupBy`` on the report's own keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -178,14 +180,28 @@ def best_month(trend: DataFrame, regions: DataFrame, k: int = 2) -> DataFrame:
                        thousands_label("revenue").alias("revenue_label"))
 
 
-def chart_series(trend: DataFrame, prefix: str, k: int, series_prefix: str = "P") -> DataFrame:
-    """A wide trend as chart data: ordered categories and named series."""
+def chart_series(trend: DataFrame, prefix: str, k: int, series_prefix: str = "P",
+                 names: DataFrame | None = None) -> DataFrame:
+    """A wide trend as chart data: ordered categories and named series. A series
+    takes its slot's name in ``names`` (slot, name), or else prefix and number."""
     numbered = trend.withColumn("category_pos", F.row_number().over(Window.orderBy("month_start")))
     points = F.array(*[F.struct(F.lit(i).alias("series_pos"),
                                 F.lit(f"{series_prefix}{i}").alias("series"),
                                 F.col(f"{prefix}{i}").alias("value"))
                        for i in range(1, k + 1)])
-    return numbered.select("category_pos", F.col("month_label").alias("category"), F.inline(points))
+    chart = numbered.select("category_pos", F.col("month_label").alias("category"), F.inline(points))
+    if names is None:
+        return chart
+    named = names.select(F.col("slot").alias("series_pos"), F.col("name"))
+    return chart.join(F.broadcast(named), "series_pos", "left") \
+        .withColumn("series", F.coalesce("name", "series")).select(*chart.columns)
+
+
+def share_chart(shares: DataFrame, series: str = "products") -> DataFrame:
+    """Ranked shares as chart data: one series with a category for each line."""
+    return shares.select(F.col("slot").alias("category_pos"), F.col("product_line").alias("category"),
+                         F.lit(1).alias("series_pos"), F.lit(series).alias("series"),
+                         F.col("share_pct").alias("value"))
 
 
 SCORECARD_COLUMNS = ["product_line", "pm5", "pm4", "pm3", "pm2", "pm1", "cm", "cm_vs_pm", "c3m_vs_p3m"]
@@ -205,11 +221,17 @@ def table_cells(card: DataFrame, columns: list[str] = SCORECARD_COLUMNS,
     return numbered.select("row_pos", F.inline(F.array(*cells)))
 
 
-def card_texts(cards: DataFrame) -> DataFrame:
-    """Product cards as (slot, field, text): the name and the sales label."""
-    pairs = F.array(F.struct(F.lit("name").alias("field"), F.col("product_line").alias("text")),
-                    F.struct(F.lit("sales").alias("field"), F.col("revenue_label").alias("text")))
-    return cards.select("slot", F.inline(pairs))
+PRODUCT_CARD = {"name": "product_line", "sales": "revenue_label"}
+SHARE_CARD = {"name": "product_line", "percent": "share_pct"}
+BEST_MONTH_CARD = {"date": "month_label", "sales": "revenue_label", "region": "region"}
+
+
+def card_texts(cards: DataFrame, fields: dict[str, str] = PRODUCT_CARD, keys: Sequence[str] = ()) -> DataFrame:
+    """Cards as (slot, field, text), one row for each of ``fields``, which names the
+    column that fills it. ``keys`` are columns that tell apart several sets of cards."""
+    pairs = F.array(*[F.struct(F.lit(field).alias("field"), F.col(c).cast("string").alias("text"))
+                      for field, c in fields.items()])
+    return cards.select(*keys, "slot", F.inline(pairs))
 
 
 def region_revenue(facts: DataFrame, region: Column) -> DataFrame:

@@ -23,12 +23,6 @@ from salescope.plans.rollup import build_rollup
 from salescope.session import run_folder
 from salescope.sources import tables
 
-REPORT_NAMES = ["report_top_products", "report_top3_trend", "report_latest_cards",
-                "report_headline_change", "report_scorecard", "report_product_mix",
-                "report_mix_share", "report_top6_trend", "report_region_trend",
-                "report_top_regions", "report_best_month"]
-SHAPE_NAMES = ["chart_series_long", "scorecard_table_cells", "card_text_set"]
-
 
 def deck_datasets(facts: DataFrame, p: Periods, shapes: bool = False) -> dict[str, DataFrame]:
     """The eleven datasets the deck's slides are filled from, in slide order,
@@ -41,7 +35,9 @@ def deck_datasets(facts: DataFrame, p: Periods, shapes: bool = False) -> dict[st
     trend6 = deck.slot_trend(facts, p, 6)
     card = deck.scorecard(facts, p, 3)
     cards = deck.latest_cards(facts, p, 3, ranked=ranked3, trend=trend3)
+    shares = deck.mix_share(ranked6).select("slot", "product_line", "share_pct")
     region_trend, regions = deck.region_trend(facts, p)
+    best_month = deck.best_month(region_trend, regions)
     out = {
         "report_top_products": ranked3.select("slot", "product_line"),
         "report_top3_trend": trend3,
@@ -49,17 +45,23 @@ def deck_datasets(facts: DataFrame, p: Periods, shapes: bool = False) -> dict[st
         "report_headline_change": deck.headline_change(trend3, 3),
         "report_scorecard": card,
         "report_product_mix": ranked6,
-        "report_mix_share": deck.mix_share(ranked6).select("slot", "product_line", "share_pct"),
+        "report_mix_share": shares,
         "report_top6_trend": trend6,
         "report_region_trend": region_trend,
         "report_top_regions": deck.region_ranking(facts, p, region_by_country(), 2).select("slot", "region"),
-        "report_best_month": deck.best_month(region_trend, regions),
+        "report_best_month": best_month,
     }
     if shapes:
         out.update({
             "chart_series_long": deck.chart_series(trend6, "p", 6),
             "scorecard_table_cells": deck.table_cells(card),
             "card_text_set": deck.card_texts(cards),
+            "top3_chart": deck.chart_series(trend3, "p", 3),
+            "mix_chart": deck.share_chart(shares),
+            "mix_card_texts": deck.card_texts(shares, deck.SHARE_CARD),
+            "region_chart": deck.chart_series(region_trend, "r", 2, "R",
+                                              regions.select("slot", F.col("region").alias("name"))),
+            "best_month_card_texts": deck.card_texts(best_month, deck.BEST_MONTH_CARD),
         })
     return out
 
@@ -110,7 +112,9 @@ def report_snapshot_write(spark: SparkSession, data_dir: str, root: str | None =
     root = root or f"{run_folder(spark, 'report_snapshots')}"
     run_time = run_time or _default_run_time(lines)
     facts = stored_rollup_facts(spark, lines, f"{run_folder(spark, 'snapshot_rollup')}/rollup")
-    return write_report_snapshot(spark, facts, periods_of(facts), root, run_time)
+    manifest = write_report_snapshot(spark, facts, periods_of(facts), root, run_time)
+    facts.unpersist()
+    return manifest
 
 
 def stored_rollup_facts(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
@@ -140,4 +144,5 @@ def deck_data_run(spark: SparkSession, data_dir: str, root: str | None = None,
     rollup_row = spark.createDataFrame(
         [("monthly_rollup", rollup_path, facts.count())],
         "dataset string, path string, row_count bigint")
+    facts.unpersist()
     return rollup_row.unionByName(manifest)
