@@ -356,8 +356,9 @@ def shape_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report datasets, the six-line chart, the table and the product cards as text cells (slide, element, row_pos, field,
-    text), computed from one monthly rollup of the order lines."""
+    """The report datasets, the six-line chart, the scorecard's cells and the product
+    cards as text cells (slide, element, row_pos, field, text), computed from one
+    monthly rollup of the order lines."""
     from salescope.plans.deck_run import deck_datasets
     from salescope.plans.periods import facts_from_rollup
     from salescope.plans.rollup import build_rollup
