@@ -78,11 +78,12 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data, offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Batches cut so that each holds about ``size`` bytes of ``text`` at most;
+def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES,
+           column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Batches cut so that each holds about ``size`` bytes of ``column`` at most;
     a longer single text stays whole."""
     for batch in batches:
-        _, offsets = text_bytes(batch.column("text"))
+        _, offsets = text_bytes(batch.column(column))
         at = 0
         while at < len(batch):
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)

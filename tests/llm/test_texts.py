@@ -235,6 +235,17 @@ def test_language_scores_prefer_the_corpus_own_words(spark):
     assert got[0].log_likelihood == pytest.approx(got[299].log_likelihood)
 
 
+def test_language_scores_depend_on_the_order_of_words(spark):
+    # Made-up texts in which each word follows from the one before it.
+    rnd = random.Random(6)
+    cycle = ["".join(rnd.choices(["ta", "ne", "ri", "so", "mu"], k=3)) for _ in range(40)]
+    ordered = [(i, " ".join(cycle[(i + k) % 40] for k in range(60))) for i in range(400)]
+    mixed = [(1000 + i, " ".join(rnd.sample(ordered[i][1].split(), 60))) for i in range(4)]
+    got = {r.doc_id: r.mean_log_likelihood for r in score_language(
+        spark.createDataFrame(ordered + mixed, "doc_id long, text string")).collect()}
+    assert min(got[i] for i in range(400)) > max(got[1000 + i] for i in range(4)) + 0.3
+
+
 def test_empty_tables_give_empty_results(nothing):
     labels = nothing.selectExpr("doc_id", "1 AS quality", "1 AS toxic")
     for result in (near_duplicates(nothing), passages.drop_repeated_passages(nothing), lines.drop_repeated_lines(nothing),
