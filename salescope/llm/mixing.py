@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salescope.llm.storage import stored
 from salescope.sources.tables import read_table
 
-# Copies beyond this mean are certain; only the rest of the mean is drawn.
+# The largest mean of one draw; larger means are sums of several draws.
 DRAWN = 64
 
 
@@ -25,7 +25,8 @@ def _cumulative(mean: Column) -> Column:
 
 def repetition_rates(docs: DataFrame, targets: dict[str, float] | None, flatten: float,
                      size: float) -> DataFrame:
-    """(source, certain, below): how often each source's documents repeat.
+    """(source, draws, below): how often each source's documents repeat, as the
+    number of Poisson draws to add up and the distribution of each.
 
     Sources are measured in characters of text. ``targets`` gives relative weights;
     sources it does not name get none. Without it a source's weight is its own
@@ -42,8 +43,8 @@ def repetition_rates(docs: DataFrame, targets: dict[str, float] | None, flatten:
     total = weighed.agg(F.sum("amount").alias("all"), F.sum("weight").alias("weights")).first()
     rate = F.col("weight") * ((total["all"] or 0) * size / (total["weights"] or 1)) / F.col("amount")
     rates = weighed.select("source", rate.alias("rate")).withColumn(
-        "certain", F.greatest(F.floor("rate") - DRAWN, F.lit(0)).cast("int"))
-    return stored(rates.select("source", "certain", _cumulative(F.col("rate") - F.col("certain")).alias("below")),
+        "draws", F.greatest(F.ceil(F.col("rate") / DRAWN), F.lit(1)).cast("int"))
+    return stored(rates.select("source", "draws", _cumulative(F.col("rate") / F.col("draws")).alias("below")),
                   "rates")
 
 
@@ -54,15 +55,20 @@ def mix_sources(docs: DataFrame, targets: dict[str, float] | None = None, flatte
 
     Each document's number of copies inverts the Poisson distribution with its
     source's repetition rate at a uniform number hashed from ``seed``, doc_id and
-    text, so a rerun, or a task run twice, gives the same rows. A NULL source is
+    text (high rates add up several such draws), so a rerun, or a task run twice, gives the same rows. A NULL source is
     a source of its own. NULL and empty texts count as one character. The result
     has the columns of ``docs``, whatever their names.
     """
     rates = repetition_rates(docs, targets, flatten, size)
     rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"),
                        docs["source"].alias("from"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
-    uniform = F.shiftrightunsigned("draw", 11) * F.lit(2.0 ** -53)
-    copies = F.col("certain") + F.size(F.filter("below", lambda p: p <= uniform))
+
+    def drawn_copies(number: Column) -> Column:
+        bits = F.when(number == 0, F.col("draw")).otherwise(F.xxhash64(number, "draw"))
+        uniform = F.shiftrightunsigned(bits, 11) * F.lit(2.0 ** -53)
+        return F.size(F.filter("below", lambda p: p <= uniform))
+
+    copies = F.aggregate(F.sequence(F.lit(0), F.col("draws") - 1), F.lit(0), lambda n, k: n + drawn_copies(k))
     drawn = (rows.join(rates, rows["from"].eqNullSafe(rates["source"]))
              .select("row", "draw", F.posexplode(F.array_repeat(F.lit(0), copies)).alias("copy", "zero")))
     place = F.xxhash64("draw", "copy")

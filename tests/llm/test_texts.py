@@ -221,6 +221,13 @@ def test_toxic_documents_go_with_all_their_columns(labelled):
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in docs.join(toxic, "doc_id", "left_anti").collect()}
 
 
+def test_copies_of_a_small_source_spread_like_a_poisson_variable(spark):
+    docs = spark.range(400).selectExpr("id AS doc_id", "'same length' AS text", "'small' AS source")
+    copies = [r["count"] for r in mixing.mix_sources(docs, size=200).groupBy("doc_id").count().collect()]
+    assert len(copies) == 400 and abs(np.mean(copies) - 200) < 4
+    assert 140 < np.var(copies) < 270
+
+
 def test_language_scores_prefer_the_corpus_own_words(spark):
     rnd = random.Random(3)
     vocabulary = ["".join(rnd.choices(["ta", "ne", "ri", "so", "mu"], k=rnd.randint(1, 4))) for _ in range(80)]
