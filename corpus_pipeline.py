@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescope.llm.labelled import held_out
 from salescope.llm.lines import drop_repeated_lines
@@ -31,9 +32,15 @@ def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates stays."""
-    gone = near_duplicates(docs).where("not kept")
-    return docs.join(gone.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates stays."""
+    key = ["doc_id", "content"]
+    gone = stored(near_duplicates(docs).where("not kept and doc_id is not null")
+                  .groupBy(key).agg(F.count(F.lit(1)).alias("gone")), "gone")
+    rows = docs.withColumn("content", F.xxhash64("text"))
+    # Of repeated rows, one may be the group's kept row.
+    repeated = rows.join(gone, key, "left_semi").groupBy(key).count().join(gone, key).where("count > gone").select(key)
+    return (rows.join(gone, key, "left_anti")
+            .unionByName(rows.join(repeated, key, "left_semi").dropDuplicates(key)).select(docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -61,6 +61,11 @@ def minima(sets: np.ndarray, counts: np.ndarray, hashes: int) -> np.ndarray:
     return out.T
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """Texts with what tells them apart: their doc_id and a hash of the text."""
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), "text")
+
+
 def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: number of shingles, two fingerprints of the set, one bucket
     key a band and the signature. Texts without words have no buckets."""
@@ -88,19 +93,19 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
             signature[full] = low[:, :SIGNATURE].astype(np.uint8)
             offsets = pa.array(np.concatenate([[0], np.cumsum(np.where(full, bands, 0))]).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts), *prints,
+                [batch.column("doc_id"), batch.column("content"), pa.array(counts), *prints,
                  pa.ListArray.from_arrays(offsets, pa.array(keys[full].ravel().view(np.int64))),
                  pa.array([s.tobytes() for s in signature], pa.binary())],
-                ["doc_id", "n_shingles", "print1", "print2", "buckets", "signature"])
+                ["doc_id", "content", "n_shingles", "print1", "print2", "buckets", "signature"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, print1 long, print2 long, buckets array<long>, signature binary")
+    return _identified(docs).mapInArrow(
+        sign, "doc_id long, content long, n_shingles long, print1 long, print2 long, buckets array<long>, signature binary")
 
 
 def verified_links(table: pa.Table, words: int, percent: int) -> pa.Table:
     """Links that connect the similar documents of two blocks of one cluster
-    (columns doc_id, text, signature, block), as a forest."""
-    ids = table.column("doc_id").to_numpy()
+    (columns node, text, signature, block), as a forest."""
+    ids = table.column("node").to_numpy()
     blocks = table.column("block").to_numpy()
     signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, SIGNATURE)
     sets: list[np.ndarray] = []
@@ -127,50 +132,54 @@ def verified_links(table: pa.Table, words: int, percent: int) -> pa.Table:
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) of every row of ``docs``.
+    """(doc_id, content, n_shingles, component_id, kept) of every row of ``docs``.
 
     Words are compared with A-Z in lower case; a document's set holds its runs of
     ``words`` words, or its whole sequence if it is shorter. Documents are linked
     if the sets' intersection is at least ``percent`` hundredths of their union.
     ``component_id`` is the smallest doc_id that links lead to, and ``kept`` marks
-    that document. Texts without words (NULL, empty) are linked with nothing.
-    Rows that share a doc_id share its component; one without doc_id is alone in
+    one row that has it. Texts without words (NULL, empty) are linked with nothing
+    but repeats of their own row. Different texts that share a doc_id are told
+    apart by ``content``, a hash of the text. A row without doc_id is alone in
     component NULL and kept. Other columns are ignored.
 
     Equal sets are one class from the start, so copies cost nothing further.
     """
-    signed = stored(signatures(docs, words, percent), "signatures")
-    same = ["n_shingles", "print1", "print2"]
-    classes = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
-                     .agg(F.min("doc_id").alias("first")), "classes")
-    firsts = signed.join(classes.select(*same, F.col("first").alias("doc_id")), [*same, "doc_id"]).dropDuplicates(["doc_id"])
-    buckets = firsts.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = (buckets.groupBy("bucket").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
+    full = F.col("n_shingles") > 0
+    signed = stored(signatures(docs, words, percent).withColumn("row", F.monotonically_increasing_id()).withColumn(
+        "node", F.when(full, F.xxhash64("n_shingles", "print1", "print2")).otherwise(F.xxhash64("doc_id", "content"))),
+        "signatures")
+    known = signed.where("doc_id is not null")
+    order = F.struct("doc_id", "content", "row")
+    classes = stored(known.groupBy("node").agg(F.min(order).alias("first")), "classes")
+    firsts = known.where(full).join(classes.select("first.row"), "row")
+    buckets = firsts.select("node", F.explode("buckets").alias("bucket"))
+    shared = (buckets.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("last"))
               .where("b < last").drop("last"))
-    clusters = stored(components(buckets.join(shared, "bucket").select(F.col("doc_id").alias("a"), "b")), "clusters")
+    clusters = stored(components(buckets.join(shared, "bucket").select(F.col("node").alias("a"), "b")), "clusters")
 
-    members = (clusters.withColumnRenamed("node", "doc_id")
-               .join(signed.where("n_shingles > 0").select("doc_id", "n_shingles", "signature"), "doc_id")
-               .dropDuplicates(["doc_id"]))
+    members = clusters.join(firsts.select("node", "doc_id", "content", "n_shingles", "signature"), "node")
     size = members.groupBy("component").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     placed = (members.join(size, "component")
-              .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-              .select("doc_id", "signature", "block", "component",
+              .select("node", "doc_id", "content", "signature", "block", "component",
                       F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    links = (placed.join(texts, "doc_id").dropDuplicates(["doc_id", "component", "low", "high"])
+    links = (placed.join(_identified(docs), ["doc_id", "content"]).dropDuplicates(["node", "component", "low", "high"])
              .groupBy("component", "low", "high")
              .applyInArrow(lambda table: verified_links(table, words, percent), "a long, b long"))
-    groups = components(links).select(F.col("node").alias("first"), F.col("component"))
-    named = classes.join(groups, "first", "left").select(*same, F.coalesce("component", "first").alias("component_id"))
-    return (signed.select("doc_id", *same).join(named, same, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    grouped = stored(classes.join(components(links), "node", "left")
+                     .select("node", "first", F.coalesce("component", "node").alias("component")), "groups")
+    least = grouped.groupBy("component").agg(F.min("first").alias("least"))
+    named = grouped.join(least, "component").select("node", "least")
+    return (signed.select("doc_id", "content", "n_shingles", "row", F.when(F.col("doc_id").isNotNull(), F.col("node")).alias("node"))
+            .join(named, "node", "left")
+            .select("doc_id", "content", "n_shingles", F.col("least.doc_id").alias("component_id"),
+                    F.coalesce(F.col("row") == F.col("least.row"), F.lit(True)).alias("kept")))
 
 
 def document_near_duplicates(spark, data_dir: str) -> DataFrame:
     """Near duplicates among the whole ``documents`` table: shingles of three
     words, linked from 85 hundredths on."""
-    return near_duplicates(read_table(spark, data_dir, "documents"), words=3, percent=85)
+    return near_duplicates(read_table(spark, data_dir, "documents"), words=3, percent=85).drop("content")

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from salescope.llm import lines, mixing, packing, passages
 from salescope.llm.labelled import held_out
 from salescope.llm.language import score_language
@@ -221,6 +222,16 @@ def test_toxic_documents_go_with_all_their_columns(labelled):
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in docs.join(toxic, "doc_id", "left_anti").collect()}
 
 
+def test_repeated_rows_and_shared_ids_leave_one_row_a_group(spark):
+    # Made-up texts: a repeated row, and two texts under one doc_id of which one is a copy.
+    one, two, three = (" ".join(f"{k}{i}" for i in range(30)) for k in "abc")
+    docs = spark.createDataFrame([(1, one), (1, one), (2, two), (3, two), (3, three), (4, three + " more")],
+                                 "doc_id long, text string")
+    kept = drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, one), (2, two), (3, three)]
+    assert near_duplicates(docs).where("kept").count() == 3
+
+
 def test_copies_of_a_small_source_spread_like_a_poisson_variable(spark):
     docs = spark.range(400).selectExpr("id AS doc_id", "'same length' AS text", "'small' AS source")
     copies = [r["count"] for r in mixing.mix_sources(docs, size=200).groupBy("doc_id").count().collect()]
