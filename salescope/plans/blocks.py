@@ -356,9 +356,9 @@ def shape_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report datasets, the six-line chart, the scorecard's cells and the product
-    cards as text cells (slide, element, row_pos, field, text), computed from one
-    monthly rollup of the order lines."""
+    """The data of all slides, with their charts, tables and cards, as text cells
+    (slide, element, row_pos, field, text), computed from one monthly rollup of the
+    order lines."""
     from salescope.plans.deck_run import deck_datasets
     from salescope.plans.periods import facts_from_rollup
     from salescope.plans.rollup import build_rollup
@@ -370,10 +370,10 @@ def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
               "report_headline_change": 2, "report_scorecard": 3, "scorecard_table_cells": 3,
               "report_product_mix": 4, "report_mix_share": 4, "report_top6_trend": 4,
               "chart_series_long": 4, "report_region_trend": 5, "report_top_regions": 5,
-              "report_best_month": 5, "card_text_set": 2}
+              "report_best_month": 5, "card_text_set": 2, "top3_chart": 2, "mix_chart": 4,
+              "mix_card_texts": 4, "region_chart": 5, "best_month_card_texts": 5}
     parts = []
-    datasets = deck_datasets(facts, p, shapes=True)
-    for name, df in ((name, datasets[name]) for name in slides):
+    for name, df in deck_datasets(facts, p, shapes=True).items():
         order = [F.col(c).asc_nulls_last() for c in df.columns]
         numbered = df.withColumn("row_pos", F.row_number().over(Window.orderBy(*order)))
         cells = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("text"))

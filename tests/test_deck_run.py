@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from fixtures import SALES_MIN, write_lines
-from salescope.plans import deck_run
+from salescope.plans import blocks, deck_run
 
 RUN_TIME = dt.datetime(2024, 5, 17, 9, 30)
 
@@ -41,6 +41,14 @@ def test_deck_run_writes_charts_and_cards(spark, scratch_dir):
     assert got["chart_series_long"].select("series").distinct().count() == 6
 
 
+def test_report_bundle_holds_the_data_of_all_slides(spark, scratch_dir):
+    data = write_lines(spark, SALES_MIN, scratch_dir)
+    got = {r.element: r.slide for r in blocks.report_bundle(spark, data).select("element", "slide").distinct().collect()}
+    assert len(got) == 19 and set(got.values()) == {2, 3, 4, 5}
+    assert [got[name] for name in ("top3_chart", "mix_chart", "mix_card_texts", "region_chart",
+                                   "best_month_card_texts")] == [2, 4, 4, 5, 5]
+
+
 def test_snapshot_replaces_itself_and_keeps_empty_schemas(spark, scratch_dir):
     data, root = write_lines(spark, SALES_MIN, f"{scratch_dir}/full"), f"{scratch_dir}/reports"
     full = written(spark, deck_run.report_snapshot_write(spark, data, root, RUN_TIME))
