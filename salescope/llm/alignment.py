@@ -230,18 +230,25 @@ def token_links(docs: DataFrame, one: str, two: str) -> DataFrame:
     rows = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, ROWS), "links")
     vocabulary = len(tokenizers(one, two).bytes_two)
     posting = rows.where("pair is not null")
-    counts = stored(posting.groupBy("pair").agg(F.sum("n").alias("n")).withColumn("a", F.expr(f"pair div {vocabulary}")), "pairs")
+    counts = stored(posting.groupBy("pair").agg(F.sum("n").alias("n"))
+                    .withColumn("a", F.expr(f"pair div {vocabulary}")), "pairs")
     best = counts.groupBy("a").agg(F.max("n").alias("most"))
-    scores = counts.join(best, "a").select("pair", F.col("n").alias("count"), (F.col("n") == F.col("most")).alias("best"))
-
-    def give_back(table: pa.Table) -> pa.Table:
-        words = table.column("words").combine_chunks()
-        sums = [spread(words, table.column(c).to_numpy().astype(np.int64), CHUNK_DOCUMENTS) for c in ("best", "count")]
+    scores = counts.join(best, "a").select(F.col("pair").alias("scored"), F.col("n").alias("count"),
+                                           (F.col("n") == F.col("most")).alias("best"))
+
+    def give_back(key: tuple, held: pa.Table, scored: pa.Table) -> pa.Table:
+        pairs = scored.column("scored").to_numpy()
+        order = np.argsort(pairs)
+        at = order[np.searchsorted(pairs, held.column("pair").to_numpy(), sorter=order)]
+        words = held.column("words").combine_chunks()
+        sums = [spread(words, scored.column(c).to_numpy().astype(np.int64)[at], CHUNK_DOCUMENTS) for c in ("best", "count")]
         place = np.flatnonzero(sums[1])
-        return pa.table({"chunk": pa.array(np.full(len(place), table.column("chunk")[0].as_py())),
-                         "place": pa.array(place.astype(np.int32)), "n_best": sums[0][place], "count_sum": sums[1][place]})
+        return pa.table({"chunk": pa.array(np.full(len(place), key[0].as_py())), "place": pa.array(place.astype(np.int32)),
+                         "n_best": sums[0][place], "count_sum": sums[1][place]})
 
-    returned = (posting.select("chunk", "pair", "words").join(scores, "pair").drop("pair").groupBy("chunk")
+    # Bitmaps move once, to their chunk; the figures of its pairs come to meet them.
+    scored = posting.select(F.col("chunk").alias("home"), F.col("pair").alias("scored")).join(scores, "scored")
+    returned = (posting.select("chunk", "pair", "words").groupBy("chunk").cogroup(scored.groupBy("home"))
                 .applyInArrow(give_back, "chunk long, place int, n_best long, count_sum long"))
     zero = F.lit(0).cast("long")
     return (rows.where("pair is null").join(returned, ["chunk", "place"], "left")
