@@ -24,6 +24,11 @@ def percent_label(x: str | Column) -> Column:
     return F.concat(col(x).cast("decimal(38,2)").cast("string"), F.lit("%"))
 
 
+def share_label(p: str | Column) -> Column:
+    """A whole percentage followed by ``%``: ``35%``."""
+    return F.concat(col(p).cast("string"), F.lit("%"))
+
+
 def signed_percent_label(p: str | Column) -> Column:
     """``+ 2%`` for a change of zero or more, `` -18%`` (leading space) below."""
     p = col(p)

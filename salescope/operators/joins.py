@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
@@ -26,3 +27,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
     if how in ("left_semi", "left_anti", "semi", "anti"):
         return joined
     return joined.drop(*[f"__r_{k}" for k in [*keys, *plain]])
+
+
+def join_ranked(df: DataFrame, ranked: DataFrame, on: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``df`` matched to a ranked list on ``on`` (a NULL there matches
+    nothing). Without ``groups`` the list has k rows and is broadcast. With them it
+    has k rows a group, and rows match within their group, NULL being one."""
+    if groups:
+        return join_null_safe(df, ranked, groups, plain=on)
+    return df.join(F.broadcast(ranked), list(on))

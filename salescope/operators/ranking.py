@@ -40,6 +40,20 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], keys: str | Sequence[s
     return df.withColumn(slot, F.row_number().over(w)).filter(F.col(slot) <= k)
 
 
+def best_rows(df: DataFrame, keys: str | Sequence[str], measure: str, k: int,
+              groups: Sequence[str] = ()) -> DataFrame:
+    """The k rows with the largest ``measure``, over the whole table or in each group."""
+    return top_k_per_group(df, groups, keys, measure, k) if groups else top_k(df, keys, measure, k)
+
+
+def latest_rows(df: DataFrame, when: str, k: int, groups: Sequence[str] = ()) -> DataFrame:
+    """The k rows with the greatest ``when``, over the whole table or in each group."""
+    if not groups:
+        return df.orderBy(F.desc(when)).limit(k)
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc(when)))
+    return df.withColumn("_place", place).filter(F.col("_place") <= k).drop("_place")
+
+
 def competition_rank(df: DataFrame, measure: str, groups: Sequence[str] = (),
                      name: str = "rank") -> DataFrame:
     """Standard competition rank (1, 2, 2, 4) by ``measure`` descending; NULL

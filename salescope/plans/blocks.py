@@ -357,14 +357,11 @@ def shape_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data of all slides, with their charts, tables and cards, as text cells
-    (slide, element, row_pos, field, text), computed from one monthly rollup of the
-    order lines."""
+    (slide, element, row_pos, field, text), computed from one stored monthly rollup, so
+    that the order lines are read once."""
     from salescope.plans.deck_run import deck_datasets
-    from salescope.plans.periods import facts_from_rollup
-    from salescope.plans.rollup import build_rollup
-    # All datasets are branches of one plan, so Spark reuses the rollup's
-    # shuffle output for every branch and the order lines are read once.
-    facts = facts_from_rollup(build_rollup(_lines(spark, data_dir)))
+    from salescope.plans.rollup import stored_facts
+    facts = stored_facts(_lines(spark, data_dir))
     p = periods_of(facts)
     slides = {"report_top_products": 2, "report_top3_trend": 2, "report_latest_cards": 2,
               "report_headline_change": 2, "report_scorecard": 3, "scorecard_table_cells": 3,

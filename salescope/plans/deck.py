@@ -8,11 +8,14 @@ takes ``(spark, data_dir)``, reads ``order_lines`` and returns one dataset.
 Plans stay small after the first aggregation: rankings hold k rows and are
 broadcast into the joins that use them, so the only shuffle of fact-sized
 data is the partial-aggregated ``groupBy`` on the report's own keys.
+
+Builders take ``groups``, columns that split the facts: each group then gets a
+result of its own from the same plan, and a NULL is a group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,11 +23,12 @@ from pyspark.sql import functions as F
 from salescope.functions.columns import (MONEY, WHOLE_MONEY, date_lit, month_index,
                                          month_label, region_by_country,
                                          region_by_territory)
-from salescope.functions.labels import (currency_label, percent_label,
+from salescope.functions.labels import (currency_label, percent_label, share_label,
                                         signed_percent_label, thousands_label)
 from salescope.functions.rounding import (percent_change_half_even,
                                           percent_change_half_up_2, share_half_even)
-from salescope.operators.ranking import competition_rank, top_k
+from salescope.operators.joins import join_null_safe, join_ranked
+from salescope.operators.ranking import best_rows, competition_rank, latest_rows
 from salescope.operators.series import argmax_earliest, pivot_slots, sum_by_offset, unpivot_slots
 from salescope.plans.periods import Periods, facts_from_lines, periods_of
 from salescope.sources import tables
@@ -35,53 +39,53 @@ from salescope.sources import tables
 
 
 def history_revenue(facts: DataFrame, periods: Periods, key: Column | str = "product_line",
-                    name: str = "product_line", lag: int = 2) -> DataFrame:
+                    name: str = "product_line", lag: int = 2, groups: Sequence[str] = ()) -> DataFrame:
     """Summed revenue per key over months up to M-lag."""
     key_col = F.col(key) if isinstance(key, str) else key
     return (facts.filter(periods.history(lag=lag))
-            .groupBy(key_col.alias(name))
+            .groupBy(*groups, key_col.alias(name))
             .agg(F.sum("revenue").cast(MONEY).alias("revenue")))
 
 
 def rank_history_lines(facts: DataFrame, periods: Periods, k: int = 3,
-                       lag: int = 2) -> DataFrame:
+                       lag: int = 2, groups: Sequence[str] = ()) -> DataFrame:
     """(slot, product_line, revenue): the k lines with most history revenue."""
-    ranked = top_k(history_revenue(facts, periods, lag=lag), "product_line", "revenue", k)
-    return ranked.select("slot", "product_line", "revenue")
+    ranked = best_rows(history_revenue(facts, periods, lag=lag, groups=groups), "product_line", "revenue", k, groups)
+    return ranked.select(*groups, "slot", "product_line", "revenue")
 
 
 def slot_trend(facts: DataFrame, periods: Periods, k: int, months: int = 12,
-               lag: int = 2) -> DataFrame:
+               lag: int = 2, groups: Sequence[str] = ()) -> DataFrame:
     """Trailing monthly revenue of the k top history lines, one column per slot.
 
     A month is present when it holds a row of a ranked line (plain equality,
     so a NULL line matches nothing); cells without revenue are 0.
     """
-    ranked = rank_history_lines(facts, periods, k, lag)
+    ranked = rank_history_lines(facts, periods, k, lag, groups).drop("revenue")
     window = facts.filter(periods.since(months - 1))
-    matched = window.join(F.broadcast(ranked.select("slot", "product_line")), "product_line")
-    wide = pivot_slots(matched, ["month_start"], "slot", "revenue", k, "p", fill_zero=True)
-    return wide.select("month_start", month_label("month_start").alias("month_label"),
+    matched = join_ranked(window, ranked, ["product_line"], groups)
+    wide = pivot_slots(matched, [*groups, "month_start"], "slot", "revenue", k, "p", fill_zero=True)
+    return wide.select(*groups, "month_start", month_label("month_start").alias("month_label"),
                        *[f"p{i}" for i in range(1, k + 1)])
 
 
-def scorecard(facts: DataFrame, periods: Periods, k: int = 3) -> DataFrame:
+def scorecard(facts: DataFrame, periods: Periods, k: int = 3, groups: Sequence[str] = ()) -> DataFrame:
     """This month's top-k lines with six rounded monthly totals and two
     percent comparisons computed from the unrounded sums."""
     current = facts.filter(periods.since(0))
-    by_line = current.groupBy("product_line").agg(F.sum("revenue").alias("revenue"))
-    ranked = top_k(by_line, "product_line", "revenue", k).select("product_line")
-    recent = facts.filter(periods.since(5)).join(F.broadcast(ranked), "product_line")
+    by_line = current.groupBy(*groups, "product_line").agg(F.sum("revenue").alias("revenue"))
+    ranked = best_rows(by_line, "product_line", "revenue", k, groups).select(*groups, "product_line")
+    recent = join_ranked(facts.filter(periods.since(5)), ranked, ["product_line"], groups)
     anchor_idx = month_index(date_lit(periods.anchor_month))
     recent = recent.withColumn("ago", anchor_idx - month_index("month_start"))
     names = ["cm", "pm1", "pm2", "pm3", "pm4", "pm5"]
-    sums = sum_by_offset(recent, ["product_line"], "ago", "revenue", range(6), names)
+    sums = sum_by_offset(recent, [*groups, "product_line"], "ago", "revenue", range(6), names)
     c3m = F.col("cm") + F.col("pm1") + F.col("pm2")
     p3m = F.col("pm3") + F.col("pm4") + F.col("pm5")
     rounded = [F.round(F.col(n), 0).cast(WHOLE_MONEY).alias(n)
                for n in ["pm5", "pm4", "pm3", "pm2", "pm1", "cm"]]
     return sums.select(
-        "product_line", *rounded,
+        *groups, "product_line", *rounded,
         percent_label(percent_change_half_up_2("cm", "pm1")).alias("cm_vs_pm"),
         percent_label(percent_change_half_up_2(c3m, p3m)).alias("c3m_vs_p3m"),
     )
@@ -92,114 +96,121 @@ def best_line(facts: DataFrame, periods: Periods, lag: int = 2) -> DataFrame:
     return rank_history_lines(facts, periods, 1, lag).select("product_line")
 
 
-def best_line_regions(facts: DataFrame, periods: Periods, region: Column, lag: int = 2) -> DataFrame:
+def best_line_regions(facts: DataFrame, periods: Periods, region: Column, lag: int = 2,
+                      groups: Sequence[str] = ()) -> DataFrame:
     """History revenue by region of the best history line, from one pass:
     history is aggregated by (line, region) once, each line's total is a
     window sum over its regions, and the best line is the one ranked first
     by that total (ties by name, NULL last). A NULL best line matches no row,
     so it has no regions."""
     by_line_region = (facts.filter(periods.history(lag=lag))
-                      .groupBy("product_line", region.alias("region"))
+                      .groupBy(*groups, "product_line", region.alias("region"))
                       .agg(F.sum("revenue").cast(MONEY).alias("revenue")))
     with_total = by_line_region.withColumn(
-        "line_revenue", F.sum("revenue").over(Window.partitionBy("product_line")))
-    order = Window.orderBy(F.col("line_revenue").desc_nulls_last(), F.col("product_line").asc_nulls_last())
+        "line_revenue", F.sum("revenue").over(Window.partitionBy(*groups, "product_line")))
+    order = Window.partitionBy(*groups).orderBy(F.col("line_revenue").desc_nulls_last(), F.col("product_line").asc_nulls_last())
     ranked = with_total.withColumn("line_rank", F.dense_rank().over(order))
     return ranked.filter((F.col("line_rank") == 1) & F.col("product_line").isNotNull()) \
-        .select("product_line", "region", "revenue")
+        .select(*groups, "product_line", "region", "revenue")
 
 
 def region_ranking(facts: DataFrame, periods: Periods, region: Column, k: int = 2,
                    lag: int = 2) -> DataFrame:
     """(slot, region, revenue): the best line's top-k history regions."""
     regions = best_line_regions(facts, periods, region, lag)
-    return top_k(regions, "region", "revenue", k).select("slot", "region", "revenue")
-
-
-def region_trend(facts: DataFrame, periods: Periods, k: int = 2, months: int = 12,
-                 lag: int = 2) -> tuple[DataFrame, DataFrame]:
-    """Trailing monthly revenue of the best line in its top-k territory-keyed
-    regions; empty cells stay NULL. Returns (trend, regions)."""
-    regions_of_best = best_line_regions(facts, periods, region_by_territory(), lag)
-    regions = top_k(regions_of_best, "region", "revenue", k)
-    ranked = regions.select("product_line", "region", "slot")
-    window = (facts.filter(periods.since(months - 1))
-              .withColumn("region", region_by_territory())
-              .join(F.broadcast(ranked), ["product_line", "region"]))
-    wide = pivot_slots(window, ["month_start"], "slot", "revenue", k, "r", fill_zero=False)
-    trend = wide.select("month_start", month_label("month_start").alias("month_label"),
+    return best_rows(regions, "region", "revenue", k).select("slot", "region", "revenue")
+
+
+def region_trend(facts: DataFrame, periods: Periods, k: int = 2, months: int = 12, lag: int = 2,
+                 region: Column | None = None, groups: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Trailing monthly revenue of the best line in its top-k regions, keyed by
+    territory unless ``region`` says otherwise; empty cells stay NULL. Returns
+    (trend, regions)."""
+    region = region_by_territory() if region is None else region
+    regions_of_best = best_line_regions(facts, periods, region, lag, groups)
+    regions = best_rows(regions_of_best, "region", "revenue", k, groups)
+    ranked = regions.select(*groups, "product_line", "region", "slot")
+    window = join_ranked(facts.filter(periods.since(months - 1)).withColumn("region", region),
+                         ranked, ["product_line", "region"], groups)
+    wide = pivot_slots(window, [*groups, "month_start"], "slot", "revenue", k, "r", fill_zero=False)
+    trend = wide.select(*groups, "month_start", month_label("month_start").alias("month_label"),
                         *[f"r{i}" for i in range(1, k + 1)])
-    return trend, regions.select("slot", "region", "revenue")
+    return trend, regions.select(*groups, "slot", "region", "revenue")
 
 
 def latest_cards(facts: DataFrame, periods: Periods, k: int = 3, ranked: DataFrame | None = None,
-                 trend: DataFrame | None = None) -> DataFrame:
+                 trend: DataFrame | None = None, groups: Sequence[str] = ()) -> DataFrame:
     """Each top line's revenue in the last month of its trend, with a label.
     ``ranked`` and ``trend`` may be passed in when already built."""
-    ranked = rank_history_lines(facts, periods, k) if ranked is None else ranked
-    trend = slot_trend(facts, periods, k) if trend is None else trend
-    last = trend.orderBy(F.desc("month_start")).limit(1)
-    values = unpivot_slots(last, [], "p", k, value="revenue")
-    cards = values.join(F.broadcast(ranked.select("slot", "product_line")), "slot")
-    return cards.select("slot", "product_line", F.col("revenue").cast(MONEY).alias("revenue"),
+    ranked = rank_history_lines(facts, periods, k, groups=groups) if ranked is None else ranked
+    trend = slot_trend(facts, periods, k, groups=groups) if trend is None else trend
+    values = unpivot_slots(latest_rows(trend, "month_start", 1, groups), groups, "p", k, value="revenue")
+    cards = join_ranked(values, ranked.select(*groups, "slot", "product_line"), ["slot"], groups)
+    return cards.select(*groups, "slot", "product_line", F.col("revenue").cast(MONEY).alias("revenue"),
                         thousands_label("revenue").alias("revenue_label"))
 
 
-def headline_change(trend: DataFrame, k: int = 3) -> DataFrame:
+def headline_change(trend: DataFrame, k: int = 3, groups: Sequence[str] = ()) -> DataFrame:
     """Change of the combined top-k revenue between the trend's last two rows
     (which need not be adjacent months); no row with fewer than two."""
     total = sum((F.col(f"p{i}") for i in range(1, k + 1)), F.lit(0))
-    last_two = trend.select("month_start", total.cast(MONEY).alias("total")) \
-        .orderBy(F.desc("month_start")).limit(2)
-    pair = last_two.agg(
+    last_two = latest_rows(trend.select(*groups, "month_start", total.cast(MONEY).alias("total")),
+                           "month_start", 2, groups)
+    pair = last_two.groupBy(*groups).agg(
         F.max("month_start").alias("month_start"),
         F.max_by("total", "month_start").alias("total"),
         F.min_by("total", "month_start").alias("previous_total"),
         F.count(F.lit(1)).alias("n"),
     ).filter(F.col("n") == 2)
     change = percent_change_half_even("total", "previous_total")
-    return pair.select("month_start", "total", "previous_total", change.try_cast("int").alias("change_pct"),
+    return pair.select(*groups, "month_start", "total", "previous_total", change.try_cast("int").alias("change_pct"),
                        signed_percent_label(change).alias("change_label"))
 
 
-def mix_share(mix: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
+def mix_share(mix: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Whole-percent share of each ranked row within the ranked rows' total."""
     total = F.sum("revenue").over(Window.partitionBy(*groups))
     return mix.withColumn("share_pct", share_half_even("revenue", total))
 
 
-def best_month(trend: DataFrame, regions: DataFrame, k: int = 2) -> DataFrame:
+def best_month(trend: DataFrame, regions: DataFrame, k: int = 2, groups: Sequence[str] = ()) -> DataFrame:
     """Peak month of each regional series after filling empty cells with 0;
     the earliest month wins a tie. Names come from the ranking that produced
     the series."""
-    long = unpivot_slots(trend, ["month_start", "month_label"], "r", k, value="revenue") \
+    long = unpivot_slots(trend, [*groups, "month_start", "month_label"], "r", k, value="revenue") \
         .withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast(MONEY))
-    named = long.join(F.broadcast(regions.select("slot", "region")), "slot")
-    peak = argmax_earliest(named, ["slot"], "revenue", "month_start", carry=["month_label", "region"])
-    return peak.select("slot", "region", "month_label", F.col("revenue").cast(MONEY).alias("revenue"),
+    named = join_ranked(long, regions.select(*groups, "slot", "region"), ["slot"], groups)
+    peak = argmax_earliest(named, [*groups, "slot"], "revenue", "month_start", carry=["month_label", "region"])
+    return peak.select(*groups, "slot", "region", "month_label", F.col("revenue").cast(MONEY).alias("revenue"),
                        thousands_label("revenue").alias("revenue_label"))
 
 
 def chart_series(trend: DataFrame, prefix: str, k: int, series_prefix: str = "P",
-                 names: DataFrame | None = None) -> DataFrame:
+                 names: DataFrame | None = None, groups: Sequence[str] = ()) -> DataFrame:
     """A wide trend as chart data: ordered categories and named series. A series
     takes its slot's name in ``names`` (slot, name), or else prefix and number."""
-    numbered = trend.withColumn("category_pos", F.row_number().over(Window.orderBy("month_start")))
+    position = F.row_number().over(Window.partitionBy(*groups).orderBy("month_start"))
+    numbered = trend.withColumn("category_pos", position)
     points = F.array(*[F.struct(F.lit(i).alias("series_pos"),
                                 F.lit(f"{series_prefix}{i}").alias("series"),
                                 F.col(f"{prefix}{i}").alias("value"))
                        for i in range(1, k + 1)])
-    chart = numbered.select("category_pos", F.col("month_label").alias("category"), F.inline(points))
+    chart = numbered.select(*groups, "category_pos", F.col("month_label").alias("category"), F.inline(points))
     if names is None:
         return chart
-    named = names.select(F.col("slot").alias("series_pos"), F.col("name"))
-    return chart.join(F.broadcast(named), "series_pos", "left") \
-        .withColumn("series", F.coalesce("name", "series")).select(*chart.columns)
+    named = names.select(*groups, F.col("slot").alias("series_pos"), F.col("name"))
+    if groups:
+        chart = join_null_safe(chart, named, [*groups, "series_pos"], "left")
+    else:
+        chart = chart.join(F.broadcast(named), "series_pos", "left")
+    return chart \
+        .withColumn("series", F.coalesce("name", "series")) \
+        .select(*groups, "category_pos", "category", "series_pos", "series", "value")
 
 
-def share_chart(shares: DataFrame, series: str = "products") -> DataFrame:
+def share_chart(shares: DataFrame, series: str = "products", groups: Sequence[str] = ()) -> DataFrame:
     """Ranked shares as chart data: one series with a category for each line."""
-    return shares.select(F.col("slot").alias("category_pos"), F.col("product_line").alias("category"),
+    return shares.select(*groups, F.col("slot").alias("category_pos"), F.col("product_line").alias("category"),
                          F.lit(1).alias("series_pos"), F.lit(series).alias("series"),
                          F.col("share_pct").alias("value"))
 
@@ -208,30 +219,34 @@ SCORECARD_COLUMNS = ["product_line", "pm5", "pm4", "pm3", "pm2", "pm1", "cm", "c
 
 
 def table_cells(card: DataFrame, columns: list[str] = SCORECARD_COLUMNS,
-                order_by: str = "product_line") -> DataFrame:
+                order_by: str = "product_line", groups: Sequence[str] = ()) -> DataFrame:
     """A small result as display cells: strings pass through, numbers become
     whole dollars with thousands separators."""
     types = dict(card.dtypes)
-    numbered = card.withColumn("row_pos", F.row_number().over(Window.orderBy(F.col(order_by).asc_nulls_last())))
+    position = F.row_number().over(Window.partitionBy(*groups).orderBy(F.col(order_by).asc_nulls_last()))
+    numbered = card.withColumn("row_pos", position)
     cells = []
     for pos, name in enumerate(columns):
         text = F.col(name) if types[name] == "string" else currency_label(name)
         cells.append(F.struct(F.lit(pos).alias("col_pos"), F.lit(name).alias("col_name"),
                               text.alias("text")))
-    return numbered.select("row_pos", F.inline(F.array(*cells)))
+    return numbered.select(*groups, "row_pos", F.inline(F.array(*cells)))
+
 
+# What fills each field of a card: a column, or a column and the label it is written as.
+CardFields = dict[str, str | tuple[str, Callable[[str], Column]]]
+PRODUCT_CARD: CardFields = {"name": "product_line", "sales": ("revenue", thousands_label)}
+SHARE_CARD: CardFields = {"name": "product_line", "percent": ("share_pct", share_label)}
+BEST_MONTH_CARD: CardFields = {"date": "month_label", "sales": ("revenue", thousands_label), "region": "region"}
 
-PRODUCT_CARD = {"name": "product_line", "sales": "revenue_label"}
-SHARE_CARD = {"name": "product_line", "percent": "share_pct"}
-BEST_MONTH_CARD = {"date": "month_label", "sales": "revenue_label", "region": "region"}
 
+def card_texts(cards: DataFrame, fields: CardFields = PRODUCT_CARD, groups: Sequence[str] = ()) -> DataFrame:
+    """Cards as (slot, field, text), one row for each of ``fields``."""
+    def text(source: str | tuple[str, Callable[[str], Column]]) -> Column:
+        return F.col(source).cast("string") if isinstance(source, str) else source[1](source[0])
 
-def card_texts(cards: DataFrame, fields: dict[str, str] = PRODUCT_CARD, keys: Sequence[str] = ()) -> DataFrame:
-    """Cards as (slot, field, text), one row for each of ``fields``, which names the
-    column that fills it. ``keys`` are columns that tell apart several sets of cards."""
-    pairs = F.array(*[F.struct(F.lit(field).alias("field"), F.col(c).cast("string").alias("text"))
-                      for field, c in fields.items()])
-    return cards.select(*keys, "slot", F.inline(pairs))
+    pairs = F.array(*[F.struct(F.lit(field).alias("field"), text(c).alias("text")) for field, c in fields.items()])
+    return cards.select(*groups, "slot", F.inline(pairs))
 
 
 def region_revenue(facts: DataFrame, region: Column) -> DataFrame:

@@ -18,6 +18,7 @@ scorecard, which only needs the last six months.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -82,10 +83,12 @@ def facts_from_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def facts_from_rollup(rollup: DataFrame) -> DataFrame:
+def facts_from_rollup(rollup: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """A monthly rollup as report facts: the month stands in for the date,
-    which is equivalent because every report only compares whole months."""
+    which is equivalent because every report only compares whole months.
+    ``groups`` are further columns of the rollup to keep."""
     return rollup.select(
+        *[g for g in groups if g not in FACT_COLUMNS],
         F.col("month_start").alias("order_date"), "month_start",
         "product_line", "territory", "country", "state",
         "revenue", F.col("line_count").cast("long").alias("line_count"),

@@ -12,12 +12,15 @@ again from the last committed version, neither losing nor double counting.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.functions.columns import MONEY, month_start, revenue
+from salescope.plans.periods import facts_from_rollup
 from salescope.session import run_folder
 from salescope.sources import tables
 from salescope.sources.exports import accepted_lines, parse_exports
@@ -32,15 +35,25 @@ ROLLUP_SCHEMA = T.StructType([
 ])
 
 
-def build_rollup(lines: DataFrame) -> DataFrame:
-    """Group order lines (repeats included) by the five rollup keys; NULL is a
-    key value of its own and all-NULL revenue stays NULL."""
-    return lines.groupBy(month_start("order_date").alias("month_start"),
-                         "product_line", "territory", "country", "state").agg(
+def build_rollup(lines: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Group order lines (repeats included) by the five rollup keys and any further
+    ``groups``; NULL is a key value of its own and all-NULL revenue stays NULL."""
+    keys = dict.fromkeys(["product_line", "territory", "country", "state", *groups])
+    return lines.groupBy(month_start("order_date").alias("month_start"), *keys).agg(
         F.sum(revenue()).cast(MONEY).alias("revenue"),
         F.count(F.lit(1)).alias("line_count"))
 
 
+def stored_facts(lines: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Report facts from the monthly rollup of ``lines``, which is written once: many
+    reports can read it, and the order lines are read a single time."""
+    spark = lines.sparkSession
+    rollup = build_rollup(lines, groups)
+    path = run_folder(spark, "monthly_facts")
+    rollup.write.parquet(path)
+    return facts_from_rollup(tables.read_back(spark, path, rollup.schema), groups)
+
+
 def merge_rollups(*parts: DataFrame) -> DataFrame:
     """Add rollups group by group (sums of sums keep the NULL rules)."""
     union = parts[0].select(*ROLLUP_COLUMNS)

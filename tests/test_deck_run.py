@@ -29,7 +29,7 @@ def test_deck_run_writes_charts_and_cards(spark, scratch_dir):
     data = write_lines(spark, SALES_MIN, scratch_dir)
     got = written(spark, deck_run.deck_data_run(spark, data, f"{scratch_dir}/decks", RUN_TIME))
     assert rows(got["mix_card_texts"].where("slot <= 2")) == [
-        (1, "name", "Cars"), (1, "percent", "64"), (2, "name", "Bikes"), (2, "percent", "17")]
+        (1, "name", "Cars"), (1, "percent", "64%"), (2, "name", "Bikes"), (2, "percent", "17%")]
     assert rows(got["best_month_card_texts"]) == [
         (1, "date", "Jun-2023"), (1, "region", "EMEA"), (1, "sales", "500"),
         (2, "date", "Dec-2023"), (2, "region", "USA-CA"), (2, "sales", "1,200")]
@@ -44,6 +44,7 @@ def test_deck_run_writes_charts_and_cards(spark, scratch_dir):
 def test_report_bundle_holds_the_data_of_all_slides(spark, scratch_dir):
     data = write_lines(spark, SALES_MIN, scratch_dir)
     got = {r.element: r.slide for r in blocks.report_bundle(spark, data).select("element", "slide").distinct().collect()}
+    assert "order_lines.parquet" not in blocks.report_bundle(spark, data)._jdf.queryExecution().toString()
     assert len(got) == 19 and set(got.values()) == {2, 3, 4, 5}
     assert [got[name] for name in ("top3_chart", "mix_chart", "mix_card_texts", "region_chart",
                                    "best_month_card_texts")] == [2, 4, 4, 5, 5]
