@@ -337,6 +337,19 @@ def report_headline_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return headline_change(slot_trend(facts, p, 3), 3)
 
 
+def region_trend_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region trend in long form, each series named as its own ranking names it, next
+    to the country-keyed name that the deck's region list gives the same slot."""
+    facts, p = deck_inputs(spark, data_dir)
+    trend, regions = region_trend(facts, p)
+    labels = region_ranking(facts, p, region_by_country(), 2).select("slot", F.col("region").alias("country_label"))
+    names = regions.select("slot", "region").join(F.broadcast(labels), "slot", "left")
+    return (unpivot_slots(trend, ["month_start", "month_label"], "r", 2, value="revenue")
+            .join(F.broadcast(names), "slot")
+            .select("month_start", "month_label", "slot", "region", "country_label",
+                    F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue")))
+
+
 def report_mix_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-percent share of each top-six line within the six lines' total."""
     facts, p = deck_inputs(spark, data_dir)

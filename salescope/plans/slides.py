@@ -19,6 +19,7 @@ from salescope.operators.joins import join_ranked
 from salescope.plans import deck
 from salescope.plans.periods import Periods, periods_of
 from salescope.plans.rollup import stored_facts
+from salescope.plans.sales_table import sales_table_build
 from salescope.session import run_folder
 from salescope.sources import tables
 
@@ -119,3 +120,15 @@ def deck_restatement(spark: SparkSession, data_dir: str, as_of: str | None = Non
     lines = tables.order_lines(spark, data_dir)
     time = as_of or f"{periods_of(lines).month(0)} 00:00:00"
     return restated_texts(lines, F.lit(f"{time}+00:00").try_cast("timestamp"))
+
+
+def deck_clean_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text of the deck made from the order lines as stored and from the clean
+    sales table, side by side, and whether it differs. Each deck reports the latest
+    month of its own rows."""
+    decks = []
+    for name, lines in (("raw", tables.order_lines(spark, data_dir)), ("clean", sales_table_build(spark, data_dir))):
+        facts = stored_facts(lines)
+        decks.append(slide_texts(facts, periods_of(facts)).withColumnRenamed("text", f"{name}_text"))
+    return (decks[0].join(decks[1], PLACE, "full")
+            .withColumn("changed", ~F.col("raw_text").eqNullSafe(F.col("clean_text"))))

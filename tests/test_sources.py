@@ -37,6 +37,20 @@ def test_jdbc_round_trip_in_parallel_slices(spark, scratch_dir):
     assert sum(1 for r in back.collect() if r["territory"] == "NA") == 6
 
 
+def test_jdbc_slices_are_even_where_keys_lie_close_together(spark):
+    url, driver = "jdbc:derby:memory:narrow;create=true", "org.apache.derby.jdbc.EmbeddedDriver"
+    # Made-up keys: most within a narrow range, one key that repeats, a few far away, some NULL.
+    keys = [*range(5_000_000, 5_000_900), *[5_000_950] * 60, -3, 0, 17, 4_000_000_000, None, None]
+    df = spark.createDataFrame([(k, str(i)) for i, k in enumerate(keys)], "order_number long, name string")
+    jdbc.write_jdbc_table(df.repartition(2), url, "narrow", "app", "local-only", driver)
+    back = jdbc.read_jdbc_table(spark, url, "narrow", "app", "local-only", driver, partitions=10)
+    slices = [len(part) for part in back.rdd.glom().collect()]
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    assert 8 <= len(slices) <= 14 and max(slices) <= 1.6 * len(keys) / 10
+    jdbc.write_jdbc_table(df.limit(0), url, "empty", "app", "local-only", driver)
+    assert jdbc.read_jdbc_table(spark, url, "empty", "app", "local-only", driver).count() == 0
+
+
 def test_load_checks_schema_and_partitions(spark, scratch_dir):
     df = lines_df(spark, SALES_MIN)
     out = load.load_order_lines(df, f"{scratch_dir}/table")
