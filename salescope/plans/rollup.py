@@ -2,28 +2,24 @@
 territory, country and state. Every deck report can be answered from it, so
 a deck run reads the large table once.
 
-The stored rollup is versioned: each version is a folder holding the rollup
-(partitioned by month) and the watermark, the greatest ``loaded_at`` folded
-in. A version becomes visible only when its ``_COMMITTED`` marker is
-written, after both, so the watermark and the rollup always commit together;
-a run that stops earlier leaves an invisible folder and the next run starts
-again from the last committed version, neither losing nor double counting.
+A stored rollup is refreshed month by month, together with a watermark, the greatest
+``loaded_at`` folded in, so that no row is lost or counted twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescope.functions.columns import MONEY, month_start, revenue
+from salescope.functions.columns import MONEY, month_start, revenue, year_month
 from salescope.plans.periods import facts_from_rollup
 from salescope.session import run_folder
 from salescope.sources import tables
 from salescope.sources.exports import accepted_lines, parse_exports
+from salescope.sources.merged import MergedTable
 
 ROLLUP_KEYS = ["month_start", "product_line", "territory", "country", "state"]
 ROLLUP_COLUMNS = [*ROLLUP_KEYS, "revenue", "line_count"]
@@ -72,65 +68,27 @@ def monthly_rollup_build(spark: SparkSession, data_dir: str, output: str | None
     return tables.read_back(spark, target, rollup.schema).select(*ROLLUP_COLUMNS)
 
 
-# ---------------------------------------------------------------------------
-# Versioned store with a watermark
-# ---------------------------------------------------------------------------
-
-
-def _committed_versions(spark: SparkSession, store: str) -> list[int]:
-    """Numbers of committed versions, read through Spark's file listing."""
-    try:
-        markers = spark.read.text(f"{store}/v=*/_COMMITTED", wholetext=True) \
-            .select(F.input_file_name().alias("f")).collect()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
-    out = []
-    for row in markers:
-        part = [p for p in row["f"].split("/") if p.startswith("v=")]
-        if part:
-            out.append(int(part[-1][2:]))
-    return sorted(out)
-
-
-def read_store(spark: SparkSession, store: str) -> tuple[DataFrame | None, object, int]:
-    """The latest committed rollup, its watermark and its version (0 if none)."""
-    versions = _committed_versions(spark, store)
-    if not versions:
-        return None, None, 0
-    v = versions[-1]
-    rollup = tables.read_back(spark, f"{store}/v={v}/rollup", ROLLUP_SCHEMA).select(*ROLLUP_COLUMNS)
-    mark = spark.read.parquet(f"{store}/v={v}/watermark").first()["watermark"]
-    return rollup, mark, v
+def rollup_store(spark: SparkSession, store: str) -> MergedTable:
+    """The stored rollup, parted by month; rows without a date are part 0."""
+    return MergedTable(spark, store, ROLLUP_SCHEMA, F.coalesce(year_month("month_start"), F.lit(0)))
 
 
 def refresh_rollup(lines: DataFrame, store: str) -> DataFrame:
-    """Fold the lines loaded after the stored watermark into the stored
-    rollup and commit a new version; returns the refreshed rollup.
+    """Fold the lines loaded after the stored watermark into the stored rollup;
+    returns the refreshed rollup.
 
-    Only rows with ``loaded_at`` above the watermark are read (the bound is a
-    literal, so Parquet skips older row groups), and the old rollup, not the
-    old rows, supplies everything else.
+    Only rows with ``loaded_at`` above the watermark are read (the bound is a literal,
+    so Parquet skips older row groups), and only the months they belong to are written
+    again. The watermark is committed together with them.
     """
-    spark = lines.sparkSession
-    old, mark, version = read_store(spark, store)
-    new_rows = lines if mark is None else lines.filter(F.col("loaded_at") > F.lit(mark))
-    new_mark = new_rows.agg(F.max("loaded_at")).first()[0]
-    if new_mark is None:
-        if old is not None:
-            return old
-        new_mark = None
-    fresh = build_rollup(new_rows)
-    rollup = fresh if old is None else merge_rollups(old, fresh)
-    target = f"{store}/v={version + 1}"
-    rollup.repartition("month_start").write.mode("overwrite") \
-        .partitionBy("month_start").parquet(f"{target}/rollup")
-    spark.createDataFrame([(new_mark if new_mark is not None else mark,)],
-                          "watermark timestamp").write.mode("overwrite").parquet(f"{target}/watermark")
-    spark.createDataFrame([("committed",)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(f"{target}/_COMMITTED")
-    return tables.read_back(spark, f"{target}/rollup", ROLLUP_SCHEMA).select(*ROLLUP_COLUMNS)
+    table = rollup_store(lines.sparkSession, store)
+    batch, mark = table.last()
+    new = lines if mark is None else lines.filter(F.col("loaded_at") > F.lit(mark))
+    latest = new.agg(F.max("loaded_at")).first()[0]
+    if latest is not None:
+        fresh = build_rollup(new.filter(F.col("loaded_at") <= F.lit(latest)))
+        table.merge(fresh, batch + 1, merge_rollups, latest)
+    return table.read().select(*ROLLUP_COLUMNS)
 
 
 def combined_rollup(lines: DataFrame, exports_raw: DataFrame) -> DataFrame:

@@ -20,10 +20,10 @@ from salescope.functions.columns import MONEY, month_start, revenue
 from salescope.operators.ranking import top_k
 from salescope.plans.quality import REVISED_FIELDS, is_late, latest_versions, revision_state
 from salescope.sources.exports import accepted_lines, parse_exports, quarantined_lines, unseen
+from salescope.sources.merged import MergedLines, MergedTable
 from salescope.sources.tables import LINE_KEY, ORDER_LINE_SCHEMA, read_if_stored
 from salescope.streaming.changelog import (changelog_sink, current_table, read_log,
                                            run_to_completion, use_rocksdb_state, write_batch)
-from salescope.streaming.merged import MergedLines
 
 
 def landing_stream(spark: SparkSession, landing: str, files_per_batch: int = 1,
@@ -158,29 +158,59 @@ def stream_anchor_month_leaders(spark: SparkSession, landing: str, state: str,
 # ---------------------------------------------------------------------------
 
 
+CUSTOMER_SCHEMA = "customer_id bigint, revenue decimal(33,2), orders bigint, lines bigint, last_order_date date"
+# Orders are remembered in blocks of neighbouring numbers, so new orders meet few of them.
+ORDER_BLOCK = 1 << 20
+
+
+def add_customer_totals(rows: DataFrame, more: DataFrame) -> DataFrame:
+    """Customer totals with further ones added."""
+    return rows.unionByName(more).groupBy("customer_id").agg(
+        F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("orders").cast("long").alias("orders"),
+        F.sum("lines").cast("long").alias("lines"), F.max("last_order_date").alias("last_order_date"))
+
+
+def customer_table(spark: SparkSession, state: str, buckets: int = 64) -> MergedTable:
+    """The stored customer table, parted by a hash of the customer."""
+    schema = spark.createDataFrame([], CUSTOMER_SCHEMA).schema
+    return MergedTable(spark, f"{state}/customers", schema, F.pmod(F.xxhash64("customer_id"), F.lit(buckets)))
+
+
 def stream_customer_totals(spark: SparkSession, landing: str, state: str,
-                           files_per_batch: int = 1) -> DataFrame:
-    """Running revenue, orders, lines and last order date per customer. State
-    is kept per (customer, order), so order counts are exact; a late row with
-    an older date never lowers the last order date."""
-    use_rocksdb_state(spark)
+                           files_per_batch: int = 1, buckets: int = 64) -> DataFrame:
+    """Running revenue, orders, lines and last order date per customer, in the table
+    ``<state>/customers``, which every batch brings up to date.
+
+    Orders met before are kept in ``<state>/orders``, so an order counts once however
+    many batches its lines arrive in. A batch adds to the customers it names only, and
+    one that is replayed after a stop starts from the tables as they were before it. A
+    late row with an older date never lowers the last order date."""
+    table = customer_table(spark, state, buckets)
+    orders_path = f"{state}/orders"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        orders = batch.groupBy("customer_id", "order_number").agg(
+            F.sum(revenue()).cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("lines"),
+            F.max("order_date").alias("last_order_date"))
+        orders = orders.withColumn("block", F.expr(f"order_number div {ORDER_BLOCK}")).checkpoint()
+        known = read_if_stored(spark, orders_path)
+        new = orders.select("customer_id", "order_number", "block")
+        if known is not None:
+            blocks = [r[0] for r in new.select("block").distinct().collect()]
+            earlier = known.where((F.col("batch_id") < batch_id) & F.col("block").isin(blocks))
+            new = new.join(earlier, ["customer_id", "order_number"], "left_anti")
+        new = new.withColumn("batch_id", F.lit(batch_id)).checkpoint()
+        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("batch_id", "block").parquet(orders_path)
+        first = new.select("customer_id", "order_number", F.lit(1).alias("first"))
+        totals = orders.join(first, ["customer_id", "order_number"], "left").groupBy("customer_id").agg(
+            F.sum("revenue").cast(MONEY).alias("revenue"), F.count("first").alias("orders"),
+            F.sum("lines").cast("long").alias("lines"), F.max("last_order_date").alias("last_order_date"))
+        table.merge(totals, batch_id, add_customer_totals)
+
     lines = _order_lines(spark, landing, files_per_batch).filter(F.col("customer_id").isNotNull())
-    agg = lines.groupBy("customer_id", "order_number").agg(
-        F.sum(revenue()).cast(MONEY).alias("revenue"),
-        F.count(F.lit(1)).alias("lines"),
-        F.max("order_date").alias("last_order_date"))
-    run_to_completion(agg, changelog_sink(f"{state}/changes", keys=["customer_id", "order_number"],
-                                          values=["revenue", "lines", "last_order_date"]),
-                      f"{state}/checkpoint")
-    orders = current_table(spark, f"{state}/changes", ["customer_id", "order_number"],
-                           ["revenue", "lines", "last_order_date"],
-                           "customer_id bigint, order_number bigint, revenue decimal(33,2), "
-                           "lines bigint, last_order_date date")
-    return orders.groupBy("customer_id").agg(
-        F.sum("revenue").cast(MONEY).alias("revenue"),
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("lines").cast("long").alias("lines"),
-        F.max("last_order_date").alias("last_order_date"))
+    run_to_completion(lines, update, f"{state}/checkpoint", output_mode="append")
+    return table.read()
 
 
 # ---------------------------------------------------------------------------

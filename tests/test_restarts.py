@@ -10,9 +10,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from salescope.plans import rollup
 from salescope.sources import exports, tables
+from salescope.sources.merged import MergedLines, MergedTable
 from salescope.streaming import jobs
-from salescope.streaming.merged import MergedLines
+from fixtures import SALES_MIN, lines_df
 from test_revision_rules import REVISION_SCHEMA, T0, base_rows
 from test_streams import land
 
@@ -85,7 +87,7 @@ def test_merge_stopped_before_its_commit(spark, scratch_dir, monkeypatch):
         return sorted(r["quantity_ordered"] for r in table.read().collect())
 
     with monkeypatch.context() as patch:
-        patch.setattr(table, "commit", lambda batch: (_ for _ in ()).throw(Stopped()))
+        patch.setattr(table, "commit", lambda *_: (_ for _ in ()).throw(Stopped()))
         with pytest.raises(Stopped):
             table.merge(changes, 0, twice)
     assert quantities() == [1, 2, 3, 4]
@@ -94,6 +96,61 @@ def test_merge_stopped_before_its_commit(spark, scratch_dir, monkeypatch):
         assert quantities() == [1, 2, 4, 6]
 
 
+def part_files(table: MergedTable) -> dict[int, set[str]]:
+    """The files that hold each part of a stored table."""
+    files: dict[int, set[str]] = {}
+    for name in table.read().inputFiles():
+        files.setdefault(int(name.split("part=")[1].split("/")[0]), set()).add(name)
+    return files
+
+
+def test_a_refresh_rewrites_touched_months_only_and_survives_a_stop(spark, scratch_dir, monkeypatch):
+    lines = lines_df(spark, SALES_MIN + [(None, "Cars", 1, "9.00", "NA", "USA", "CA")])
+    early = lines.where("loaded_at < '2024-05-15'")
+    rollup.refresh_rollup(early, scratch_dir)
+    table = rollup.rollup_store(spark, scratch_dir)
+    before = part_files(table)
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.select(*rollup.ROLLUP_COLUMNS).collect()), key=repr)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(MergedTable, "commit", lambda *_: (_ for _ in ()).throw(Stopped()))
+        with pytest.raises(Stopped):
+            rollup.refresh_rollup(lines, scratch_dir)
+    assert part_files(table) == before and rows(table.read()) == rows(rollup.build_rollup(early))
+    for _ in range(2):
+        assert rows(rollup.refresh_rollup(lines, scratch_dir)) == rows(rollup.build_rollup(lines))
+    after = part_files(table)
+    assert {part for part in after if after[part] != before.get(part)} == {202405, 0}
+
+
+def test_customer_table_between_batches_and_after_a_stop(spark, scratch_dir, monkeypatch):
+    # Made-up orders: the second file has a further line of the first order, and an older date.
+    columns = tables.ORDER_LINE_COLUMNS
+    first, second = (lines_df(spark, rows) for rows in (
+        [("2024-05-01", "Cars", 2, "5.00", None, None, None), ("2024-05-02", "Cars", None, "1.00", None, None, None)],
+        [("2024-04-01", "Cars", 1, "7.00", None, None, None)]))
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    first.select(columns).coalesce(1).write.mode("append").parquet(landing)
+
+    def totals():
+        return [(r.customer_id, str(r.revenue), r.orders, r.lines, str(r.last_order_date))
+                for r in jobs.customer_table(spark, state).read().collect()]
+
+    jobs.stream_customer_totals(spark, landing, state)
+    assert totals() == [(1, "10.00", 2, 2, "2024-05-02")]
+    second.select(columns).coalesce(1).write.mode("append").parquet(landing)
+    with monkeypatch.context() as patch:
+        patch.setattr(MergedTable, "commit", lambda *_: (_ for _ in ()).throw(Stopped()))
+        with pytest.raises(Exception, match="Stopped"):
+            jobs.stream_customer_totals(spark, landing, state)
+    assert totals() == [(1, "10.00", 2, 2, "2024-05-02")]
+    for _ in range(2):
+        jobs.stream_customer_totals(spark, landing, state)
+        assert totals() == [(1, "17.00", 2, 3, "2024-05-02")]
+
+
 def test_revisions_of_unknown_lines_change_nothing(spark, scratch_dir):
     lines = spark.createDataFrame(base_rows(), tables.ORDER_LINE_SCHEMA)
     revision = (1, 9, 1, "delete", None, None, None, T0)
