@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salescope.functions.columns import MONEY, month_start, revenue, utc_date
 from salescope.functions.text import normal_form
 from salescope.session import run_folder
 from salescope.sources import tables
+from salescope.sources.merged import MergedLines
 from salescope.sources.tables import LINE_KEY
 
 DAY_MICROS = 86_400_000_000
@@ -193,21 +195,65 @@ def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_revisions(base, revision_state(tables.order_revisions(spark, data_dir)))
 
 
-def skipped_revisions(lines: DataFrame, revisions: DataFrame) -> DataFrame:
-    """How many revisions name a line the table does not hold (they are skipped)."""
-    return revisions.join(lines.select(*LINE_KEY), LINE_KEY, "left_anti") \
-        .agg(F.count(F.lit(1)).alias("skipped_revisions"))
+def upsert_revisions(lines: DataFrame, revisions: DataFrame, store: str, buckets: int = 64) -> DataFrame:
+    """Bring the stored current-state table at ``store`` up to date; returns its rows.
+
+    The first run builds the table. Later runs take the order lines loaded since, and
+    the lines whose revisions have changed, and merge both into the buckets that hold
+    them; all other buckets keep their files, and a run without news writes nothing.
+    Deleted lines stay in the table, marked, but are not returned. Revisions of lines
+    that the table does not hold are skipped; ``store_skipped`` says how many there are.
+    """
+    spark = lines.sparkSession
+    known = revision_state(revisions)
+    # Tells whether a line's revisions, taken together, are those merged before.
+    known = known.withColumn("merged", F.xxhash64(*known.columns)) \
+        .join(revisions.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("revisions")), LINE_KEY)
+    schema = T.StructType([*(T.StructField(f.name, f.dataType) for f in lines.schema),
+                           T.StructField("last_revised_at", T.TimestampType()), T.StructField("merged", T.LongType()),
+                           T.StructField("removed", T.BooleanType())])
+    table = MergedLines(spark, store, schema, buckets)
+    batch, mark = table.last()
+    new = lines if mark is None else lines.filter(F.col("loaded_at") > F.lit(mark))
+    latest = new.agg(F.max("loaded_at")).first()[0]
+    base = latest_versions(new).drop("versions").withColumn("loaded", F.lit(True))
+
+    def revised(rows: DataFrame) -> DataFrame:
+        """Rows joined with the state of their revisions, in the table's columns."""
+        values = {c: F.coalesce(f"new_{c}", c) for c in REVISED_FIELDS}
+        return rows.select(*[values.get(c, F.col(c)).alias(c) for c in lines.columns], "last_revised_at", "merged",
+                           F.coalesce("deleted", F.lit(False)).alias("removed"))
+
+    if batch < 0:
+        table.write(revised(base.join(known, LINE_KEY, "left")), 0)
+        table.commit(0, latest)
+    else:
+        held = table.read().select(*LINE_KEY, F.col("merged").alias("before"))
+        news = (held.join(known.select(*LINE_KEY, "merged"), LINE_KEY)
+                .filter(~F.col("merged").eqNullSafe(F.col("before"))).select(*LINE_KEY)
+                .union(base.select(*LINE_KEY)).distinct())
+        changes = news.join(base, LINE_KEY, "left").join(known, LINE_KEY, "left").checkpoint()
+
+        def merge(rows: DataFrame, changes: DataFrame) -> DataFrame:
+            others = rows.join(changes, LINE_KEY, "left_anti")
+            old = rows.join(changes.filter("loaded is null").select(*LINE_KEY, *known.drop(*LINE_KEY).columns)
+                            .withColumnRenamed("last_revised_at", "revised").withColumnRenamed("merged", "now"), LINE_KEY)
+            old = old.withColumn("last_revised_at", F.col("revised")).withColumn("merged", F.col("now"))
+            return others.unionByName(revised(old)).unionByName(revised(changes.filter("loaded")))
+
+        if not changes.isEmpty():
+            table.merge(changes, batch + 1, merge, latest or mark)
+    rows = table.read()
+    known.join(rows.select(*LINE_KEY), LINE_KEY, "left_anti") \
+        .agg(F.coalesce(F.sum("revisions"), F.lit(0)).alias("skipped_revisions")) \
+        .write.mode("overwrite").parquet(f"{store}_skipped")
+    return rows.filter(~F.col("removed")).drop("removed", "merged")
 
 
 def revision_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each order line's current state after all revisions, written as a table
-    (replacing the previous state, never appending), with the number of
-    skipped revisions for unknown lines written beside it in ``_stats``."""
-    target = output or f"{run_folder(spark, 'revision_upsert')}/table"
-    lines = tables.order_lines(spark, data_dir)
-    revisions = tables.order_revisions(spark, data_dir)
-    skipped_revisions(lines, revisions).write.mode("overwrite").parquet(f"{target}_stats")
-    return write_table(current_lines(spark, data_dir), target)
+    """Each order line's current state after all revisions, merged into a stored table."""
+    return upsert_revisions(tables.order_lines(spark, data_dir), tables.order_revisions(spark, data_dir),
+                            output or f"{run_folder(spark, 'revision_upsert')}/table")
 
 
 def current_status_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from salescope.plans import rollup
+from salescope.plans import quality, rollup
 from salescope.sources import exports, tables
 from salescope.sources.merged import MergedLines, MergedTable
 from salescope.streaming import jobs
@@ -165,3 +165,32 @@ def test_only_a_missing_table_counts_as_empty(spark, scratch_dir):
     damaged.write_bytes(b"deliberately damaged for this test")
     with pytest.raises((PySparkException, Py4JJavaError)):
         tables.read_if_stored(spark, scratch_dir)
+
+
+def test_revisions_are_merged_in_place(spark, scratch_dir):
+    lines = spark.createDataFrame(base_rows(), tables.ORDER_LINE_SCHEMA)
+    hour = dt.timedelta(hours=1)
+    # Made-up revisions; the last one comes late, after a later one has been merged.
+    revisions = [(1, 1, 1, "update", "Disputed", None, None, T0 + 2 * hour), (2, 9, 1, "delete", None, None, None, T0),
+                 (3, 3, 1, "delete", None, None, None, T0), (4, 1, 1, "update", "On Hold", 8, None, T0 + hour)]
+    store = f"{scratch_dir}/table"
+    table = MergedLines(spark, store, lines.schema)
+
+    def run(lines, number):
+        got = quality.upsert_revisions(lines, spark.createDataFrame(revisions[:number], REVISION_SCHEMA), store)
+        return sorted((r.order_number, r.quantity_ordered, r.status) for r in got.collect())
+
+    assert run(lines.where("quantity_ordered <> 2"), 2) == [(1, 1, "Disputed"), (2, 3, "Shipped"), (3, 4, "Shipped")]
+    assert spark.read.parquet(f"{store}_skipped").first()[0] == 1
+    files = part_files(table)
+    assert run(lines.where("quantity_ordered <> 2"), 2)[0] == (1, 1, "Disputed") and part_files(table) == files
+    assert run(lines.where("quantity_ordered <> 2"), 4) == [(1, 8, "Disputed"), (2, 3, "Shipped")]
+    # A later version of line 1 is loaded; its revisions still hold.
+    assert run(lines.withColumn("city", F.lit("moved")), 4) == [(1, 8, "Disputed"), (2, 3, "Shipped")]
+    moved = table.read().collect()
+    assert {r.order_number for r in moved if r.city == "moved"} == {1}
+    changed = [part for part, names in part_files(table).items() if names != files[part]]
+    assert 0 < len(changed) < len(files)
+    whole = quality.apply_revisions(quality.latest_versions(lines), quality.revision_state(
+        spark.createDataFrame(revisions, REVISION_SCHEMA)))
+    assert [(r.order_number, r.quantity_ordered, r.status) for r in whole.sort("order_number").collect()] == run(lines, 4)
