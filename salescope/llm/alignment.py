@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salescope.llm.bytelevel import BYTE
 from salescope.llm.storage import stored
 from salescope.llm.words import ranges, slices, text_bytes
 from salescope.sources.tables import read_table
@@ -50,12 +51,8 @@ def byte_level(path: str):
     import tiktoken
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    # Printable characters stand for their own byte, later ones for the other bytes.
-    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    other = [b for b in range(256) if b not in own]
-    byte = {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(other)}
-    ranks = {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items()
-             if all(c in byte for c in token) and i not in {t["id"] for t in content["added_tokens"]}}
+    ranks = {bytes(BYTE[c] for c in token): i for token, i in content["model"]["vocab"].items()
+             if all(c in BYTE for c in token) and i not in {t["id"] for t in content["added_tokens"]}}
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, i in ranks.items():
         tokens[i] = token

@@ -12,6 +12,7 @@ grow with the table; executors look up their pieces in it.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import zlib
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salescope.llm.bytelevel import BYTE
 from salescope.llm.storage import stored
 from salescope.llm.words import slices, text_bytes
 from salescope.sources.tables import read_table
@@ -33,48 +35,59 @@ GROUPS = 64
 # Distinct words that fill one of the two generations of ids a worker remembers.
 REMEMBERED = 300_000
 SEPARATOR = 0
-# Marks that can end a word, and how the vocabulary's special tokens begin, which
-# are matched as they stand.
-MARKS = b".,;:!?\")]}"
+# How the vocabulary's special tokens begin, which are matched as they stand.
 SPECIAL = b"<|"
+# Stands for the end of a word where words are encoded as bytes.
+END = b"\x01"
 
 _known: dict[str, tuple] = {}
 
 
 def _word_ids(path: str):
-    """The tokenizer at ``path``, which of its ids end a word, and the ids of words
-    it has met in this worker."""
+    """The tokenizer at ``path``, its vocabulary for single words, which ids end a word,
+    and the ids of words it has met in this worker."""
     if path not in _known:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_file(path)
-        last = np.zeros(tokenizer.get_vocab_size(), bool)
         suffix = tokenizer.model.end_of_word_suffix
-        last[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        _known[path] = (tokenizer, last, {}, {})
+        last, ranks = np.zeros(tokenizer.get_vocab_size(), bool), {}
+        for token, i in tokenizer.get_vocab(with_added_tokens=False).items():
+            last[i] = token.endswith(suffix)
+            ranks[bytes(BYTE[c] for c in token.removesuffix(suffix)) + (END if last[i] else b"")] = i
+        words = tiktoken.Encoding("words", pat_str="[^\x01]+\x01", mergeable_ranks=ranks, special_tokens={})
+        _known[path] = (tokenizer, words, last, {}, {})
     return _known[path]
 
 
-def _encode(tokenizer, last: np.ndarray, words: set[bytes], known: dict[bytes, bytes]) -> None:
-    """Add the ids of ``words`` to ``known``. Marks that end a word stand apart
-    from the letter or digit before them, so ``word`` and ``word,`` share its ids."""
-    ends = {}
-    for word in words:
-        stem = word.rstrip(MARKS)
-        if len(stem) < len(word) and stem[-1:].isalnum() and SPECIAL not in word:
-            ends[word] = stem, word[len(stem):]
-    new = words.difference(ends).union(*ends.values()).difference(known)
-    # Words of letters alone go as one text, whose ids are parted at word ends.
-    letters = [word for word in new if word.isalpha()]
-    ids = np.array(tokenizer.encode_batch_fast([b" ".join(letters).decode()], add_special_tokens=False)[0].ids, "<u4")
-    at, ids = [0, *(4 * np.flatnonzero(last[ids]) + 4).tolist()], ids.tobytes()
-    known.update((word, ids[a:b]) for word, a, b in zip(letters, at, at[1:]))
-    new = list(new.difference(letters))
-    for word, got in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+def _encode(tokenizer, vocabulary, last: np.ndarray, words: list[bytes], known: dict[bytes, bytes]) -> None:
+    """Add the ids of ``words`` to ``known``. Letters, and marks after them, are parts of
+    their own to the tokenizer, so words of this kind are encoded in one go."""
+    texts = b" ".join(words).decode().split(" ") if words else []
+    stems = [t.rstrip(string.punctuation) for t in texts]
+    even = iter(tokenizer.normalizer.normalize_str(" ".join(s for s in stems if s.isalpha())).split(" "))
+    chosen, parts, counts, others = [], [], [], []
+    for word, text, stem in zip(words, texts, stems):
+        # A letter can lose that quality in its normal form.
+        if stem.isalpha() and (normal := next(even)).isalpha():
+            chosen.append(word)
+            parts.append(normal)
+            if len(stem) < len(text):
+                parts.append(text[len(stem):])
+                counts.append(2)
+            else:
+                counts.append(1)
+        else:
+            others.append(word)
+    if chosen:
+        ids = np.array(vocabulary.encode_ordinary(END.decode().join(parts) + END.decode()), "<u4")
+        ends = (4 * np.flatnonzero(last[ids]) + 4)[np.cumsum(counts) - 1].tolist()
+        ids = ids.tobytes()
+        known.update((word, ids[a:b]) for word, a, b in zip(chosen, [0, *ends], ends))
+    for word, got in zip(others, tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)):
         ids = got.ids
         known[word] = struct.pack(f"<{len(ids)}I", *ids)
-    for word, (stem, marks) in ends.items():
-        known[word] = known[stem] + known[marks]
 
 
 def token_ids(column: pa.Array, path: str) -> list[bytes]:
@@ -83,19 +96,22 @@ def token_ids(column: pa.Array, path: str) -> list[bytes]:
     The vocabulary is one of lower-case words: white space always ends a token and
     A-Z count as a-z, so words are encoded once each and joined.
     """
-    tokenizer, last, known, older = _word_ids(path)
+    tokenizer, vocabulary, last, known, older = _word_ids(path)
     data, offsets = text_bytes(column)
     text = data.tobytes()
     if SPECIAL not in text:
         text = text.lower()
     documents = [text[a:b].split() for a, b in zip(offsets, offsets[1:])]
     if len(known) > REMEMBERED:
-        _known[path] = (tokenizer, last, {}, known)
-        known, older = _known[path][2:]
-    new = set().union(*documents).difference(known)
-    met = new.intersection(older)
-    known.update((w, older[w]) for w in met)
-    _encode(tokenizer, last, new - met, known)
+        _known[path] = (tokenizer, vocabulary, last, {}, known)
+        known, older = _known[path][3:]
+    new = []
+    for word in set().union(*documents).difference(known):
+        if word in older:
+            known[word] = older[word]
+        else:
+            new.append(word)
+    _encode(tokenizer, vocabulary, last, new, known)
     end = np.array([SEPARATOR], "<u4").tobytes()
     return [b"".join([known[w] for w in words]) + end for words in documents]
 
