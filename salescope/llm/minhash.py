@@ -132,16 +132,16 @@ def verified_links(table: pa.Table, words: int, percent: int) -> pa.Table:
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, content, n_shingles, component_id, kept) of every row of ``docs``.
+    """(doc_id, content, n_shingles, component_id, kept, chosen) of every row of ``docs``.
 
     Words are compared with A-Z in lower case; a document's set holds its runs of
     ``words`` words, or its whole sequence if it is shorter. Documents are linked
     if the sets' intersection is at least ``percent`` hundredths of their union.
-    ``component_id`` is the smallest doc_id that links lead to, and ``kept`` marks
-    one row that has it. Texts without words (NULL, empty) are linked with nothing
+    ``component_id`` is the smallest doc_id that links lead to, ``kept`` marks rows
+    that have it, and ``chosen`` exactly one row of each component. Texts without words (NULL, empty) are linked with nothing
     but repeats of their own row. Different texts that share a doc_id are told
     apart by ``content``, a hash of the text. A row without doc_id is alone in
-    component NULL and kept. Other columns are ignored.
+    component NULL, kept and chosen. Other columns are ignored.
 
     Equal sets are one class from the start, so copies cost nothing further.
     """
@@ -176,7 +176,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     return (signed.select("doc_id", "content", "n_shingles", "row", F.when(F.col("doc_id").isNotNull(), F.col("node")).alias("node"))
             .join(named, "node", "left")
             .select("doc_id", "content", "n_shingles", F.col("least.doc_id").alias("component_id"),
-                    F.coalesce(F.col("row") == F.col("least.row"), F.lit(True)).alias("kept")))
+                    F.col("doc_id").eqNullSafe(F.col("least.doc_id")).alias("kept"),
+                    F.coalesce(F.col("row") == F.col("least.row"), F.lit(True)).alias("chosen")))
 
 
 def document_near_duplicates(spark, data_dir: str) -> DataFrame:

@@ -226,10 +226,12 @@ def test_repeated_rows_and_shared_ids_leave_one_row_a_group(spark):
     # Made-up texts: a repeated row, and two texts under one doc_id of which one is a copy.
     one, two, three = (" ".join(f"{k}{i}" for i in range(30)) for k in "abc")
     docs = spark.createDataFrame([(1, one), (1, one), (2, two), (3, two), (3, three), (4, three + " more")],
-                                 "doc_id long, text string")
-    kept = drop_near_duplicates(spark, docs, "").collect()
-    assert sorted((r.doc_id, r.text) for r in kept) == [(1, one), (2, two), (3, three)]
-    assert near_duplicates(docs).where("kept").count() == 3
+                                 "doc_id long, text string").withColumn("content", F.upper("text"))
+    left = drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, left)) == [(1, one, one.upper()), (2, two, two.upper()), (3, three, three.upper())]
+    found = near_duplicates(docs).collect()
+    assert all(r.kept == (r.doc_id == r.component_id) for r in found)
+    assert sorted((r.doc_id, r.kept) for r in found if not r.chosen) == [(1, True), (3, False), (4, False)]
 
 
 def test_copies_of_a_small_source_spread_like_a_poisson_variable(spark):
