@@ -34,13 +34,14 @@ def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each group of near duplicates stays."""
     key = ["doc_id", "content"]
-    gone = stored(near_duplicates(docs).where("not kept and doc_id is not null")
+    gone = stored(near_duplicates(docs).where("not chosen and doc_id is not null")
                   .groupBy(key).agg(F.count(F.lit(1)).alias("gone")), "gone")
-    rows = docs.withColumn("content", F.xxhash64("text"))
-    # Of repeated rows, one may be the group's kept row.
+    # Whole rows stay apart from the key, whatever their columns are called.
+    rows = docs.select("doc_id", F.xxhash64("text").alias("content"), F.struct("*").alias("whole"))
+    # Of repeated rows, one may be the group's chosen row.
     repeated = rows.join(gone, key, "left_semi").groupBy(key).count().join(gone, key).where("count > gone").select(key)
     return (rows.join(gone, key, "left_anti")
-            .unionByName(rows.join(repeated, key, "left_semi").dropDuplicates(key)).select(docs.columns))
+            .unionByName(rows.join(repeated, key, "left_semi").dropDuplicates(key)).select("whole.*"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
