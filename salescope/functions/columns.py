@@ -56,11 +56,6 @@ def month_index(date: str | Column) -> Column:
     return F.year(col(date)) * 12 + F.month(col(date)) - 1
 
 
-def months_back(date: str | Column, n: int) -> Column:
-    """The date ``n`` months earlier, clamped to the end of shorter months."""
-    return F.add_months(col(date), -n)
-
-
 def region_by_territory(territory: str | Column = "territory",
                         country: str | Column = "country",
                         state: str | Column = "state") -> Column:
@@ -97,7 +92,3 @@ def utc_date(ts: str | Column) -> Column:
 
 def money(c: str | Column) -> Column:
     return col(c).cast(MONEY)
-
-
-def zero_money() -> Column:
-    return F.lit(0).cast(MONEY)

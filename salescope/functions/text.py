@@ -8,16 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def fold_text(s: str | None) -> str | None:
-    """Unicode NFC, surrounding white space removed, lower case."""
-    import unicodedata
-    if s is None:
-        return None
-    return unicodedata.normalize("NFC", s).strip().lower()
-
-
-def normal_form(c: str | Column) -> Column:
-    """``fold_text`` as a column expression.
+def normal_form(c: str | Column, fold_case: bool = False) -> Column:
+    """Unicode NFC without surrounding white space, in lower case; with ``fold_case``
+    letters whose case changes their spelling, such as ``ß`` and ``SS``, are equal too.
 
     Spark has no NFC function, so this is an Arrow-batched pandas UDF. Apply
     it to distinct spellings (after aggregation), not to fact rows. The
@@ -28,7 +21,8 @@ def normal_form(c: str | Column) -> Column:
         import unicodedata
 
         def fold(s):
-            return unicodedata.normalize("NFC", s).strip().lower()
+            text = unicodedata.normalize("NFC", s).strip()
+            return text.casefold() if fold_case else text.lower()
         return values.map(fold, na_action="ignore")
 
     udf = F.pandas_udf(fold_batch, T.StringType())

@@ -92,7 +92,7 @@ def write_datasets(spark: SparkSession, datasets: dict[str, DataFrame], folder:
 
 def _default_run_time(lines: DataFrame) -> dt.datetime:
     """The table's own clock: the latest load time (UTC), never the wall clock."""
-    text = lines.agg(F.date_format(F.max("loaded_at"), "yyyy-MM-dd HH:mm")).first()[0]
+    text = lines.agg(F.date_format(F.to_utc_timestamp(F.max("loaded_at"), F.current_timezone()), "yyyy-MM-dd HH:mm")).first()[0]
     return dt.datetime.strptime(text, "%Y-%m-%d %H:%M") if text else dt.datetime(1970, 1, 1)
 
 

@@ -84,7 +84,7 @@ def catalog_line_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = (typed.join(catalog, "product_code")
               .filter(F.col("typed_line").isNull() | (F.col("typed_line") != F.col("catalog_line")))
               .select("product_code", "catalog_line", "typed_line", "line_count", "revenue"))
-    variant = F.coalesce(normal_form("typed_line") == normal_form("catalog_line"), F.lit(False))
+    variant = F.coalesce(normal_form("typed_line", True) == normal_form("catalog_line", True), F.lit(False))
     return groups.withColumn("variant_only", variant)
 
 

@@ -8,6 +8,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 from compare import diff
+from salescope.functions.text import normal_form
 from salescope.plans import quality
 from salescope.sources import tables
 from salescope.sources.tables import ORDER_LINE_SCHEMA
@@ -113,3 +114,9 @@ def test_current_status_revenue_adds_up(spark, data_root):
         F.sum(F.col("quantity_ordered") * F.col("price_each")).cast("decimal(33,2)"))
     got = by_status.groupBy("month_start").agg(F.sum("revenue").cast("decimal(33,2)"))
     assert not diff(rows(got), rows(expected))
+
+
+def test_letters_that_change_spelling_with_case_are_variants(spark):
+    pairs = spark.createDataFrame([("STRASSE", "Straße "), ("Cars", "Car")], "a string, b string")
+    same = pairs.select(normal_form("a", True) == normal_form("b", True)).collect()
+    assert [r[0] for r in same] == [True, False]
