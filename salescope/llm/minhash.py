@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.components import components
+from salescope.llm.components import components, with_least
 from salescope.llm.storage import stored
 from salescope.llm.words import mix, shingle_sets, slices, split_words
 from salescope.sources.tables import read_table
@@ -154,9 +154,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = stored(known.groupBy("node").agg(F.min(order).alias("first")), "classes")
     firsts = known.where(full).join(classes.select("first.row"), "row")
     buckets = firsts.select("node", F.explode("buckets").alias("bucket"))
-    shared = (buckets.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("last"))
-              .where("b < last").drop("last"))
-    clusters = stored(components(buckets.join(shared, "bucket").select(F.col("node").alias("a"), "b")), "clusters")
+    ties = with_least(buckets, "bucket", "node", classes.count() * bands_for(percent)[0])
+    clusters = stored(components(ties.select(F.col("node").alias("a"), F.col("least").alias("b"))), "clusters")
 
     members = clusters.join(firsts.select("node", "doc_id", "content", "n_shingles", "signature"), "node")
     size = members.groupBy("component").agg(F.greatest(
