@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salescope.llm import embeddings, search
 from salescope.llm.components import components
+from salescope.llm.vectors import in_blocks
 
 SCHEMA = "vec_id long, embedding array<float>, id string"
 
@@ -28,13 +29,27 @@ def table(spark, vectors):
     return spark.createDataFrame([(i, v, "x") for i, v in vectors.items()], SCHEMA).repartition(4)
 
 
+@pytest.fixture()
+def small_blocks(monkeypatch):
+    """Both operators cut their vectors into blocks of 100; holds how many they got."""
+    found = []
+
+    def in_small_blocks(rows, width):
+        placed, blocks = in_blocks(rows, width, size=100)
+        found.append(blocks)
+        return placed, blocks
+
+    for module in (embeddings, search):
+        monkeypatch.setattr(module, "in_blocks", in_small_blocks)
+    return found
+
+
 def whole(vectors):
     ok = [i for i, v in vectors.items() if v is not None and all(x is not None and np.isfinite(x) for x in v)]
     return ok, np.array([(vectors[i] + [0.0] * 24)[:24] for i in ok])
 
 
-def test_links_match_all_pairs(table, vectors, monkeypatch):
-    monkeypatch.setattr("salescope.llm.vectors.BLOCK", 100)
+def test_links_match_all_pairs(table, vectors, small_blocks):
     ids, values = whole(vectors)
     norms = np.linalg.norm(values, axis=1)
     near = values @ values.T >= 0.9 * norms * norms[:, None]
@@ -48,9 +63,10 @@ def test_links_match_all_pairs(table, vectors, monkeypatch):
         i: (int(n), int(c), i == c) for i, n, c in zip(ids, near.sum(1), component)}
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in embeddings.near_vectors(table).collect()}
     assert got == expected
+    assert small_blocks[0] > 5
 
 
-def test_top_k_matches_all_scores(table, vectors):
+def test_top_k_matches_all_scores(table, vectors, small_blocks):
     ids, values = whole(vectors)
     scaled = np.floor(values * 1024).astype(np.int64)
     got = search.top_k(table, F.col("vec_id") % 9 == 0, k=7).collect()
@@ -58,6 +74,7 @@ def test_top_k_matches_all_scores(table, vectors):
         found = [(r["rank"], r.vec_id, r.score) for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q]
         best = sorted((-int(s), i) for i, s in zip(ids, scaled @ vector) if i != q)[:7] if q % 9 == 0 else []
         assert found == [(n, i, -s) for n, (s, i) in enumerate(best, 1)]
+    assert small_blocks[0] > 5
 
 
 def test_few_or_no_vectors(spark):
