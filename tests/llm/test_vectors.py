@@ -77,6 +77,25 @@ def test_top_k_matches_all_scores(table, vectors, small_blocks):
     assert small_blocks[0] > 5
 
 
+def test_queries_skip_trees_out_of_reach(spark, monkeypatch):
+    """Made-up vectors in two opposite directions: neither side's queries visit the other."""
+    sent = []
+    within_reach = search._within_reach
+
+    def counted(*args):
+        found = within_reach(*args)
+        sent.append(found.count())
+        return found
+
+    monkeypatch.setattr(search, "_within_reach", counted)
+    monkeypatch.setattr(search, "in_blocks", lambda rows, width: (
+        rows.withColumn("block", (F.element_at("vector", 1) > 0).cast("int")), 2))
+    rows = [(i, [1.0 if i % 2 else -1.0, i / 1000], "x") for i in range(60)]
+    got = search.top_k(spark.createDataFrame(rows, SCHEMA), F.lit(True), k=3).collect()
+    assert len(got) == 180 and all((r.query_id - r.vec_id) % 2 == 0 for r in got)
+    assert sent == [0]
+
+
 def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(1, [1.0], "x"), (2, [2.0], "x"), (3, None, "x")], SCHEMA)
     assert sorted((r.query_id, r["rank"], r.vec_id) for r in search.top_k(few, F.lit(True)).collect()) == [(1, 1, 2), (2, 1, 1)]
