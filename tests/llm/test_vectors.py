@@ -66,6 +66,26 @@ def test_links_match_all_pairs(table, vectors, small_blocks):
     assert small_blocks[0] > 5
 
 
+def test_links_in_buckets_match_all_pairs(table, monkeypatch):
+    every = {r.vec_id: r for r in embeddings.near_vectors(table).collect()}
+    monkeypatch.setattr(embeddings, "ALL_PAIRS", 0)
+    monkeypatch.setattr(embeddings, "BLOCK", 40)
+    found = {r.vec_id: r for r in embeddings.near_vectors(table).collect()}
+    assert {i: r.component_id for i, r in found.items()} == {i: r.component_id for i, r in every.items()}
+    assert all(r.n_links <= every[i].n_links for i, r in found.items())
+    assert sum(r.n_links for r in found.values()) >= 0.999 * sum(r.n_links for r in every.values())
+
+
+def test_vectors_are_sent_to_few_others(spark):
+    """Made-up vectors in all directions: what is sent for each does not grow with their number."""
+    draw = np.random.default_rng(2)
+    rows = [(i, 1, v.tolist()) for i, v in enumerate(draw.normal(size=(3000, 24)))]
+    classes = spark.createDataFrame(rows, "id long, copies long, vector array<double>")
+    tables = embeddings.tables_needed(24, 1, 0.9)
+    sent = embeddings.in_buckets(classes, 24, len(rows), 0.9).agg(F.sum("parts")).first()[0]
+    assert sent == tables * len(rows) and tables < 20
+
+
 def test_top_k_matches_all_scores(table, vectors, small_blocks):
     ids, values = whole(vectors)
     scaled = np.floor(values * 1024).astype(np.int64)
