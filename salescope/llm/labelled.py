@@ -1,16 +1,31 @@
-"""Bounded training samples of labelled documents."""
+"""Labelled documents to learn from."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salescope.llm.storage import stored
+
 
 def held_out(folds: int, fold: int) -> Column:
     """Whether a document belongs to the fold that no model may learn from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
+def _labelled(labels: DataFrame, label: str, unseen: Column) -> DataFrame:
+    return (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~unseen)
+            .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, unseen: Column) -> DataFrame:
+    """(doc_id, text, label) of all labelled documents but those that ``unseen`` marks.
+
+    Documents without a label, and labels without a document, take no part.
+    """
+    return docs.select("doc_id", "text").join(stored(_labelled(labels, label, unseen), "labels"), "doc_id")
+
+
 def training_texts(docs: DataFrame, labels: DataFrame, label: str, size: int,
                    unseen: Column) -> DataFrame:
     """(doc_id, text, label) of at most ``size`` labelled documents.
@@ -19,7 +34,6 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, size: int,
     depend on partitioning. ``unseen`` marks rows that are left out. Documents
     without a label, and labels without a document, take no part.
     """
-    chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~unseen)
-              .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+    chosen = (_labelled(labels, label, unseen)
               .orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id").limit(size))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -1,6 +1,6 @@
 """Toxicity by two class-conditional language models.
 
-A bounded labelled sample gives the number of toxic and of ordinary documents
+The labelled documents give the number of toxic and of ordinary documents
 that hold each expression of one or two words. Kneser-Ney discounts turn them
 into two models that back off to counts shared by both classes, so expressions
 too rare to tell the classes apart say nothing. A document's score compares its
@@ -17,12 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.labelled import held_out, training_texts
+from salescope.llm.labelled import held_out, labelled_texts
 from salescope.llm.storage import stored
 from salescope.llm.words import PUNCTUATION, Words, slices, split_words, windows
 from salescope.sources.tables import read_table
 
-SAMPLE = 20_000
 DISCOUNT = 0.75
 # An expression in fewer documents is rare: both classes use the shared counts.
 RARE = 5
@@ -53,8 +52,8 @@ def _expressions(column: pa.Array) -> tuple[Words, list[tuple[np.ndarray, np.nda
     return words, out
 
 
-def expression_counts(sample: DataFrame) -> DataFrame:
-    """How many toxic and ordinary documents of the sample hold each expression."""
+def expression_counts(texts: DataFrame) -> DataFrame:
+    """How many toxic and ordinary labelled documents hold each expression."""
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             label = batch.column("label").to_numpy(zero_copy_only=False).astype(np.int32)
@@ -67,7 +66,7 @@ def expression_counts(sample: DataFrame) -> DataFrame:
                     [pa.array(hashes[first]), pa.array(np.full(first.sum(), length, np.int32)),
                      pa.array(label[text[first]])], ["expression", "length", "toxic"])
 
-    return (sample.mapInArrow(distinct, "expression long, length int, toxic int")
+    return (texts.mapInArrow(distinct, "expression long, length int, toxic int")
             .groupBy("expression", "length")
             .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")))
 
@@ -121,55 +120,57 @@ def _map_texts(docs: DataFrame, column: str, function) -> DataFrame:
     return docs.mapInArrow(apply, f"{schema}, {column} double")
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a one-dimensional logistic regression, by Newton steps
-    with a weak pull of the slope to zero."""
-    design, beta = np.column_stack([x, np.ones(len(x))]), np.zeros(2)
+def _logistic(points: DataFrame) -> tuple[float, float]:
+    """Slope and offset of a one-dimensional logistic regression of ``label`` on ``mean``,
+    by Newton steps with a weak pull of the slope to zero. Spark adds up every step."""
+    beta, ridge = np.zeros(2), np.array([1e-2, 1e-6])
+    x, y = F.col("mean"), F.col("label")
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        ridge = np.array([1e-2, 1e-6])
-        slope = design.T @ (y - p) - ridge * beta
-        beta += np.linalg.solve((design.T * (p * (1 - p))) @ design + np.diag(ridge), slope)
-    return float(beta[0]), float(beta[1])
-
-
-def fit(sample: DataFrame) -> Ratios:
-    """The models of a labelled sample (doc_id, text, label): three quarters of
-    it give the counts, the rest the probability curve."""
+        z = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), x * float(beta[0]) + float(beta[1])))
+        p = 1 / (1 + F.exp(-z))
+        sums = points.agg(*(F.coalesce(F.sum(c), F.lit(0.0)) for c in (
+            x * (y - p), y - p, x * x * p * (1 - p), x * p * (1 - p), p * (1 - p)))).first()
+        step = np.linalg.solve(np.array([[sums[2], sums[3]], [sums[3], sums[4]]]) + np.diag(ridge),
+                               np.array(sums[:2]) - ridge * beta)
+        beta += step
+        if np.abs(step).max() < 1e-10:
+            break
+    # Sums differ in their last digits with the order of the rows.
+    return round(float(beta[0]), 9), round(float(beta[1]), 9)
+
+
+def fit(texts: DataFrame) -> Ratios:
+    """The models of labelled documents (doc_id, text, label): three quarters of
+    them give the counts, the rest the probability curve."""
     part = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(4))
-    found = expression_ratios(stored(expression_counts(sample.where(part > 0)), "expressions")).collect()
+    found = expression_ratios(stored(expression_counts(texts.where(part > 0)), "expressions")).collect()
     found.sort()
     model = Ratios(np.array([r.expression for r in found], np.int64),
                    np.array([r.ratio for r in found], float), 0.0, 0.0)
-    points = _map_texts(sample.where(part == 0), "mean",
-                        lambda column: mean_ratios(column, model)).select("mean", "label").collect()
-    points.sort()
-    if not points:
-        return model
-    slope, offset = _logistic(np.array([p.mean for p in points]), np.array([p.label for p in points], float))
+    points = stored(_map_texts(texts.where(part == 0), "mean", lambda column: mean_ratios(column, model))
+                    .select("mean", "label"), "means")
+    slope, offset = _logistic(points)
     return model._replace(slope=slope, offset=offset)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, unseen: Column, threshold: float = 0.5,
-                   sample: int = SAMPLE) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, unseen: Column, threshold: float = 0.5) -> DataFrame:
     """(doc_id, score, predicted) of every row of ``docs``.
 
     ``score`` is the likelihood that the document is toxic; ``predicted`` is 1
-    from ``threshold`` on. At most ``sample`` labelled rows are learnt from, none
+    from ``threshold`` on. All labelled rows are learnt from but those
     that ``unseen`` marks. A text without words (NULL, empty) has a mean ratio of
     0, and without labels all scores are 0.5. Repeated rows give repeated
     results; columns other than doc_id and text are ignored.
     """
-    model = fit(training_texts(docs, labels, "toxic", sample, unseen))
+    model = fit(labelled_texts(docs, labels, "toxic", unseen))
     return (_map_texts(docs.select("doc_id", "text"), "score", lambda column: probabilities(column, model))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, unseen: Column, threshold: float = 0.5,
-               sample: int = SAMPLE) -> DataFrame:
+def drop_toxic(docs: DataFrame, labels: DataFrame, unseen: Column, threshold: float = 0.5) -> DataFrame:
     """``docs``, all columns, without the rows that :func:`score_toxicity` predicts
     to be toxic; nothing is shuffled."""
-    model = fit(training_texts(docs, labels, "toxic", sample, unseen))
+    model = fit(labelled_texts(docs, labels, "toxic", unseen))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
 from salescope.llm import lines, mixing, packing, passages
-from salescope.llm.labelled import held_out
+from salescope.llm.labelled import held_out, labelled_texts
 from salescope.llm.language import score_language
 from salescope.llm.minhash import near_duplicates
 from salescope.llm.quality import score_quality
@@ -214,6 +214,13 @@ def test_classifiers_tell_unseen_documents_apart(labelled, score, good):
     assert [r.score for r in unlabelled] == [0.5]
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    """Made-up texts, as many as no bounded sample would hold."""
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat('word ', id) AS text")
+    texts = labelled_texts(docs, docs.selectExpr("doc_id", "1 AS toxic"), "toxic", held_out(5, 0))
+    assert texts.count() == docs.where(~held_out(5, 0)).count() > 20_000
+
+
 def test_toxic_documents_go_with_all_their_columns(labelled):
     docs, labels = labelled
     kept = drop_toxic(docs, labels, held_out(5, 0))
