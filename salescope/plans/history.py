@@ -26,15 +26,20 @@ def line_history(lines: DataFrame, revisions: DataFrame) -> DataFrame:
     settled by the greatest values, column by column, NULL lowest. ``valid_to`` is NULL
     while a state holds. Repeated rows change nothing.
 
-    All that happened to a line at one moment is one row before the shuffle, so copies
-    are never gathered; the windows then pass over a line's moments in order.
+    All that happened to a line is gathered once, copies being dropped before the shuffle;
+    the windows then pass over its moments in order.
     """
-    loads = lines.groupBy(*LINE_KEY, F.col("loaded_at").alias("moment")).agg(
-        F.max(F.struct(*STATE_FIELDS)).alias("base"))
-    revised = revisions.groupBy(*LINE_KEY, F.col("revised_at").alias("moment")).agg(
-        F.max(F.col("op") == "delete").alias("deleted"),
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("revision_id"))).alias(f"new_{c}") for c in REVISED_FIELDS])
-    moments = loads.unionByName(revised, allowMissingColumns=True)
+    loads = lines.select(*LINE_KEY, F.col("loaded_at").alias("moment"), F.struct(*STATE_FIELDS).alias("base"))
+    revised = revisions.select(*LINE_KEY, F.col("revised_at").alias("moment"),
+                               F.struct("revision_id", "op", *REVISED_FIELDS).alias("revision"))
+    # Grouping by the line alone leaves its rows where the steps below need them.
+    happened = (loads.unionByName(revised, allowMissingColumns=True).groupBy(*LINE_KEY)
+                .agg(F.collect_set(F.struct("moment", "base", "revision")).alias("rows"))
+                .select(*LINE_KEY, F.inline("rows")))
+    moments = happened.groupBy(*LINE_KEY, "moment").agg(
+        F.max("base").alias("base"), F.max(F.col("revision.op") == "delete").alias("deleted"),
+        *[F.max_by(f"revision.{c}", F.when(F.col(f"revision.{c}").isNotNull(), F.col("revision.revision_id")))
+          .alias(f"new_{c}") for c in REVISED_FIELDS])
 
     in_order = Window.partitionBy(*LINE_KEY).orderBy("moment")
     # Rows of one moment are peers in this frame; a load and a revision then count together.

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 from salescope.plans import analytics, deck
+from salescope.plans.history import line_history
+from salescope.sources import tables
 
 
 def plan(df) -> str:
@@ -34,3 +36,9 @@ def test_group_top_k_limits_before_shuffle(spark, data_root):
     df._jdf.queryExecution().executedPlan()
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def test_history_shuffles_lines_once(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    text = plan(line_history(tables.order_lines(spark, d), tables.order_revisions(spark, d)))
+    assert text.count("Exchange") == 1
