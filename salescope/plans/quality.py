@@ -9,6 +9,8 @@ resolve that, and merge the revision feed into each line's current state.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,7 @@ from salescope.functions.columns import MONEY, month_start, revenue, utc_date
 from salescope.functions.text import normal_form
 from salescope.session import run_folder
 from salescope.sources import tables
-from salescope.sources.merged import MergedLines
+from salescope.sources.merged import DEALT_BY, MergedLines
 from salescope.sources.tables import LINE_KEY
 
 DAY_MICROS = 86_400_000_000
@@ -30,19 +32,19 @@ def distinct_versions(lines: DataFrame) -> DataFrame:
     return lines.repartition(*LINE_KEY).distinct()
 
 
-def latest_versions(lines: DataFrame) -> DataFrame:
+def latest_versions(lines: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
     """One row per line: its most recently loaded distinct row, with
     ``versions``, the number of distinct rows the line has. Distinct rows that
     tie on the latest load time are broken by a hash of the row, so the
-    choice is stable across runs."""
-    cols = lines.columns
-    d = distinct_versions(lines)
-    w = Window.partitionBy(*LINE_KEY)
-    order = Window.partitionBy(*LINE_KEY).orderBy(F.col("loaded_at").desc_nulls_last(),
-                                                   F.xxhash64(*cols).desc())
+    choice is stable across runs. ``dealt_by`` names columns that follow from the
+    line key and that rows are already partitioned by; they are then not shuffled."""
+    cols = [c for c in lines.columns if c not in dealt_by]
+    d = lines.distinct() if dealt_by else distinct_versions(lines)
+    w = Window.partitionBy(*dealt_by, *LINE_KEY)
+    order = w.orderBy(F.col("loaded_at").desc_nulls_last(), F.xxhash64(*cols).desc())
     ranked = d.withColumn("versions", F.count(F.lit(1)).over(w)) \
         .withColumn("_rn", F.row_number().over(order))
-    return ranked.filter(F.col("_rn") == 1).select(*cols, "versions")
+    return ranked.filter(F.col("_rn") == 1).select(*lines.columns, "versions")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -222,10 +224,12 @@ def upsert_revisions(lines: DataFrame, revisions: DataFrame, store: str, buckets
         """Rows joined with the state of their revisions, in the table's columns."""
         values = {c: F.coalesce(f"new_{c}", c) for c in REVISED_FIELDS}
         return rows.select(*[values.get(c, F.col(c)).alias(c) for c in lines.columns], "last_revised_at", "merged",
-                           F.coalesce("deleted", F.lit(False)).alias("removed"))
+                           F.coalesce("deleted", F.lit(False)).alias("removed"),
+                           *[c for c in DEALT_BY if c in rows.columns])
 
     if batch < 0:
-        table.write(revised(base.join(known, LINE_KEY, "left")), 0)
+        first = latest_versions(table.dealt(new), DEALT_BY).drop("versions")
+        table.write(revised(first.join(table.dealt(known), [*DEALT_BY, *LINE_KEY], "left")), 0)
         table.commit(0, latest)
     else:
         held = table.read().select(*LINE_KEY, F.col("merged").alias("before"))

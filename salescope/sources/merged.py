@@ -49,8 +49,10 @@ class MergedTable:
         return bool(self._listed())
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Write ``rows`` as new folders of their parts; the table does not change yet."""
-        rows.withColumn("part", self.part).hint("rebalance", "part") \
+        """Write ``rows`` as new folders of their parts; the table does not change yet.
+        Rows that already have a column ``part`` are written from where they are."""
+        placed = rows if "part" in rows.columns else rows.withColumn("part", self.part).hint("rebalance", "part")
+        placed.select(*self.schema.names, "part") \
             .write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/rows/batch={batch}")
 
     def commit(self, batch: int, mark: dt.datetime | None = None) -> None:
@@ -80,8 +82,19 @@ class MergedTable:
         self.commit(batch, mark)
 
 
+# What lines are dealt to tasks by: the part, and slices that keep a large part in several tasks.
+DEALT_BY = ["part", "slice"]
+SLICES = 32
+
+
 class MergedLines(MergedTable):
     """A table of order lines, parted into ``buckets`` by a hash of the line key."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, buckets: int = 64):
         super().__init__(spark, path, schema, F.pmod(F.xxhash64(*LINE_KEY), F.lit(buckets)))
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the columns ``DEALT_BY`` and partitioned by them, so that one
+        shuffle serves all work on single lines and the writing of parts."""
+        slice_ = F.pmod(F.xxhash64(F.lit("slice"), *LINE_KEY), F.lit(SLICES)).cast("int")
+        return rows.withColumns({"part": self.part, "slice": slice_}).repartition(*DEALT_BY)

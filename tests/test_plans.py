@@ -6,7 +6,9 @@ import os
 
 from salescope.plans import analytics, deck
 from salescope.plans.history import line_history
+from salescope.plans.quality import latest_versions
 from salescope.sources import tables
+from salescope.sources.merged import DEALT_BY, MergedLines
 
 
 def plan(df) -> str:
@@ -42,3 +44,11 @@ def test_history_shuffles_lines_once(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     text = plan(line_history(tables.order_lines(spark, d), tables.order_revisions(spark, d)))
     assert text.count("Exchange") == 1
+
+
+def test_lines_dealt_to_parts_are_shuffled_once(spark, data_root, scratch_dir):
+    lines = tables.order_lines(spark, os.path.join(data_root, "sf0.001"))
+    dealt = latest_versions(MergedLines(spark, scratch_dir, lines.schema).dealt(lines), DEALT_BY)
+    assert plan(dealt).count("Exchange") == 1
+    whole = latest_versions(lines)
+    assert whole.exceptAll(dealt.drop(*DEALT_BY)).isEmpty() and dealt.count() == whole.count()
