@@ -53,7 +53,8 @@ def _expressions(column: pa.Array) -> tuple[Words, list[tuple[np.ndarray, np.nda
 
 
 def expression_counts(texts: DataFrame) -> DataFrame:
-    """How many toxic and ordinary labelled documents hold each expression."""
+    """How many toxic and ordinary labelled documents hold each expression. Rare
+    expressions, which are most of all, are summed under the expression NULL."""
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             label = batch.column("label").to_numpy(zero_copy_only=False).astype(np.int32)
@@ -66,9 +67,12 @@ def expression_counts(texts: DataFrame) -> DataFrame:
                     [pa.array(hashes[first]), pa.array(np.full(first.sum(), length, np.int32)),
                      pa.array(label[text[first]])], ["expression", "length", "toxic"])
 
-    return (texts.mapInArrow(distinct, "expression long, length int, toxic int")
-            .groupBy("expression", "length")
-            .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")))
+    counts = (texts.mapInArrow(distinct, "expression long, length int, toxic int")
+              .groupBy("expression", "length")
+              .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")))
+    common = F.when(F.col("toxic") + F.col("ordinary") >= RARE, F.col("expression"))
+    return (counts.groupBy(common.alias("expression"), "length")
+            .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
 
 
 def expression_ratios(counts: DataFrame) -> DataFrame:
@@ -76,7 +80,7 @@ def expression_ratios(counts: DataFrame) -> DataFrame:
     seen = F.col("toxic") + F.col("ordinary")
     totals = counts.groupBy("length").agg(
         F.sum("toxic").alias("all_toxic"), F.sum("ordinary").alias("all_ordinary"),
-        *(F.sum(F.when(seen >= RARE, F.greatest(F.col(c) - DISCOUNT, F.lit(0.0))).otherwise(0.0))
+        *(F.sum(F.when(F.col("expression").isNotNull(), F.greatest(F.col(c) - DISCOUNT, F.lit(0.0))).otherwise(0.0))
           .alias(f"kept_{c}") for c in ("toxic", "ordinary")))
 
     def probability(c: str) -> Column:
@@ -84,7 +88,7 @@ def expression_ratios(counts: DataFrame) -> DataFrame:
         backoff = 1 - F.col(f"kept_{c}") / F.col(f"all_{c}")
         return share + backoff * seen / (F.col("all_toxic") + F.col("all_ordinary"))
 
-    return (counts.where(seen >= RARE).join(F.broadcast(totals), "length")
+    return (counts.where("expression is not null").join(F.broadcast(totals), "length")
             .where("all_toxic > 0 and all_ordinary > 0")
             .select("expression", F.log(probability("toxic") / probability("ordinary")).alias("ratio"))
             .where(F.col("ratio") >= LEAST_RATIO))

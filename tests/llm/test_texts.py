@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
 from salescope.llm import lines, mixing, packing, passages
-from salescope.llm.labelled import held_out, labelled_texts
+from salescope.llm.labelled import held_out, labelled_texts, perhaps_among
 from salescope.llm.language import score_language
 from salescope.llm.minhash import near_duplicates
 from salescope.llm.quality import score_quality
@@ -221,6 +221,14 @@ def test_toxicity_learns_from_every_labelled_document(spark):
     assert texts.count() == docs.where(~held_out(5, 0)).count() > 20_000
 
 
+def test_texts_without_a_label_are_left_out_before_the_shuffle(spark):
+    docs = spark.range(-5000, 5000).selectExpr("id AS doc_id", "'made-up text' AS text")
+    ids = docs.where("doc_id % 10 = 0").select("doc_id")
+    kept = perhaps_among(docs, ids)
+    assert kept.columns == docs.columns and 1000 <= kept.count() < 1100
+    assert kept.join(ids, "doc_id").count() == 1000
+
+
 def test_toxic_documents_go_with_all_their_columns(labelled):
     docs, labels = labelled
     kept = drop_toxic(docs, labels, held_out(5, 0))
