@@ -11,6 +11,8 @@ merged, so table and mark always change together.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -98,3 +100,51 @@ class MergedLines(MergedTable):
         shuffle serves all work on single lines and the writing of parts."""
         slice_ = F.pmod(F.xxhash64(F.lit("slice"), *LINE_KEY), F.lit(SLICES)).cast("int")
         return rows.withColumns({"part": self.part, "slice": slice_}).repartition(*DEALT_BY)
+
+
+# Lines that a bucket of a keyed table holds, more or less, unless that takes more than MOST_BUCKETS.
+BUCKET_LINES = 250_000
+# Up to this many partitions (spark.shuffle.sort.bypassMergeThreshold), a task that shuffles
+# writes its rows straight to files; with more it first holds all of them in memory.
+MOST_BUCKETS = 200
+
+
+class KeyedLines:
+    """Order lines below ``path``, one a key, in Spark buckets of the line key: joins on
+    the key shuffle the other side only. The table is written once; its number of buckets
+    is noted last, so a table whose writing was stopped does not exist."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def _buckets(self) -> int | None:
+        noted = read_if_stored(self.spark, f"{self.path}/buckets")
+        return None if noted is None else noted.first()["buckets"]
+
+    def exists(self) -> bool:
+        return self._buckets() is not None
+
+    def _table(self, buckets: int) -> str:
+        """The name of the rows in the session's catalogue; they stay in their folder."""
+        name, keys = f"keyed_lines_{hashlib.sha256(self.path.encode()).hexdigest()[:32]}", ", ".join(LINE_KEY)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema)
+        location = f"{self.path}/rows".replace("\\", r"\\").replace("'", r"\'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet CLUSTERED BY ({keys}) "
+                       f"SORTED BY ({keys}) INTO {buckets} BUCKETS LOCATION '{location}'")
+        return name
+
+    def build(self, lines: DataFrame) -> None:
+        """Store the most recently loaded row of each line, with one shuffle. Rows that
+        tie on the load time are told apart by a hash, so the choice is stable."""
+        buckets = max(1, min(math.ceil(lines.count() / BUCKET_LINES), MOST_BUCKETS))
+        newest = F.max_by(F.struct(*lines.columns), F.struct("loaded_at", F.xxhash64(*lines.columns)))
+        rows = lines.repartition(buckets, *LINE_KEY).groupBy(*LINE_KEY).agg(newest.alias("row")).select("row.*")
+        rows.select(*self.schema.names).write.mode("overwrite").insertInto(self._table(buckets))
+        self.spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(f"{self.path}/buckets")
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self._table(self._buckets()))
+
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt like the stored lines, so that a join on the key leaves those in place."""
+        return rows.repartition(self._buckets(), *LINE_KEY).hint("shuffle_hash")

@@ -21,6 +21,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from salescope.sources.tables import read_if_stored
 
@@ -104,7 +105,7 @@ def run_to_completion(query_df: DataFrame, sink, checkpoint: str,
 
 
 def current_table(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str],
-                  schema: str) -> DataFrame:
+                  schema: str | StructType) -> DataFrame:
     """Latest value of every key over all written batches (NULL keys are keys)."""
     log = _log_since_snapshot(spark, path)
     if log is None:

@@ -15,12 +15,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salescope.functions.columns import MONEY, month_start, revenue
 from salescope.operators.ranking import top_k
-from salescope.plans.quality import REVISED_FIELDS, is_late, latest_versions, revision_state
+from salescope.plans.quality import REVISED_FIELDS, is_late, revision_state
 from salescope.sources.exports import accepted_lines, parse_exports, quarantined_lines, unseen
-from salescope.sources.merged import MergedLines, MergedTable
+from salescope.sources.merged import KeyedLines, MergedTable
 from salescope.sources.tables import LINE_KEY, ORDER_LINE_SCHEMA, read_if_stored
 from salescope.streaming.changelog import (changelog_sink, current_table, read_log,
                                            run_to_completion, use_rocksdb_state, write_batch)
@@ -256,36 +257,42 @@ REVISION_SCHEMA = ("revision_id bigint, order_number bigint, order_line_number i
                    "status string, quantity_ordered int, price_each decimal(12,2), revised_at timestamp")
 
 
+def current_lines(table: KeyedLines, revised: DataFrame) -> DataFrame:
+    """The current-state table: revised lines in place of the stored ones, without deleted lines."""
+    others = table.read().join(table.aligned(revised.select(*LINE_KEY)), LINE_KEY, "left_anti")
+    return others.withColumn("last_revised_at", F.lit(None).cast("timestamp")) \
+        .unionByName(revised.filter(~F.col("removed")).drop("removed"))
+
+
 def stream_revision_upsert(spark: SparkSession, order_lines: DataFrame, landing: str, state: str,
-                           files_per_batch: int = 1, buckets: int = 64) -> DataFrame:
+                           files_per_batch: int = 1) -> DataFrame:
     """Fold revisions into each line's revision state as they land and merge
     the touched lines into the current-state table ``<state>/current`` after
     every batch. The state keeps, per field, the value with the greatest
     (revised_at, revision_id), so a revision arriving after a later one never
     overwrites it and batch boundaries do not matter.
 
-    The table is split into ``buckets`` hash buckets of the line key, and a batch
-    rewrites only those it touches. Applying a line's full revision state is
-    idempotent, so a batch replayed after a failure leaves the same table.
-    Deleted lines stay in it, marked as removed, but are not returned."""
+    The table has two parts: ``lines``, written once, and ``revised``, where each
+    batch writes the current rows of the lines it touches. These replace the rows
+    stored before, so a batch costs what it changes, not what the table holds.
+    Applying a line's full revision state is idempotent, so a batch replayed after
+    a failure leaves the same table. Deleted lines are marked as removed in
+    ``revised`` and are not returned."""
     use_rocksdb_state(spark)
-    start = latest_versions(order_lines).drop("versions") \
-        .withColumn("last_revised_at", F.lit(None).cast("timestamp")).withColumn("removed", F.lit(False))
-    table = MergedLines(spark, f"{state}/current", start.schema, buckets)
+    table = KeyedLines(spark, f"{state}/current/lines", order_lines.schema)
     if not table.exists():
-        table.write(start, -1)
-        table.commit(-1)
-
-    def revised(rows: DataFrame, batch: DataFrame) -> DataFrame:
-        new = {c: F.coalesce(F.col(f"s.new_{c}"), F.col(f"r.{c}")) for c in REVISED_FIELDS}
-        new["last_revised_at"] = F.coalesce("s.last_revised_at", "r.last_revised_at")
-        new["removed"] = F.col("r.removed") | F.coalesce("s.deleted", F.lit(False))
-        return rows.alias("r").join(batch.alias("s"), LINE_KEY, "left").select(
-            *[new.get(c, F.col(c)).alias(c) for c in rows.columns])
+        table.build(order_lines)
+    lines, path = table.read(), f"{state}/current/revised"
+    new = {c: F.coalesce(f"new_{c}", c).alias(c) for c in REVISED_FIELDS}
+    columns = [*[new.get(c, F.col(c)) for c in lines.columns], F.col("last_revised_at"), F.col("deleted").alias("removed")]
+    values = [*[c for c in lines.columns if c not in LINE_KEY], "last_revised_at", "removed"]
+    write = changelog_sink(path, keys=LINE_KEY, values=values)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id, revised)
+        write(lines.join(table.aligned(batch), LINE_KEY).select(*columns), batch_id)
 
     revisions = landing_stream(spark, landing, files_per_batch)
     run_to_completion(revision_state(revisions), merge, f"{state}/checkpoint")
-    return table.read().filter(~F.col("removed")).drop("removed")
+    schema = T.StructType([*lines.schema, T.StructField("last_revised_at", T.TimestampType()),
+                           T.StructField("removed", T.BooleanType())])
+    return current_lines(table, current_table(spark, path, LINE_KEY, values, schema))

@@ -80,6 +80,20 @@ def test_revision_stream_matches_batch(spark, data_root, scratch_dir):
     assert not diff(rows(got), rows(expected))
 
 
+def test_a_revision_batch_writes_only_the_lines_it_touches(spark, data_root, scratch_dir):
+    d = os.path.join(data_root, "sf0.001")
+    lines, revisions = tables.order_lines(spark, d), tables.order_revisions(spark, d)
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    land(revisions, "revised_at", landing, 2)
+    got = jobs.stream_revision_upsert(spark, lines, landing, state, 1)
+    assert not diff(rows(got), rows(quality.current_lines(spark, d)))
+    known = revisions.join(lines, tables.LINE_KEY, "left_semi")
+    assert 0 < spark.read.parquet(f"{state}/current/revised").count() <= known.count()
+    # The stored lines are read where they lie: only keys and revised rows are shuffled.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("LeftAnti")[1].split("FileScan")[0]
+
+
 def test_export_stream_matches_batch(spark, data_root, scratch_dir):
     from salescope.sources.exports import accepted_lines, parse_exports
     raw = tables.order_line_exports(spark, os.path.join(data_root, "sf0.001"))
