@@ -195,17 +195,20 @@ def stream_customer_totals(spark: SparkSession, landing: str, state: str,
             F.max("order_date").alias("last_order_date"))
         orders = orders.withColumn("block", F.expr(f"order_number div {ORDER_BLOCK}")).checkpoint()
         known = read_if_stored(spark, orders_path)
-        new = orders.select("customer_id", "order_number", "block")
-        if known is not None:
-            blocks = [r[0] for r in new.select("block").distinct().collect()]
-            earlier = known.where((F.col("batch_id") < batch_id) & F.col("block").isin(blocks))
-            new = new.join(earlier, ["customer_id", "order_number"], "left_anti")
-        new = new.withColumn("batch_id", F.lit(batch_id)).checkpoint()
-        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        if known is None:
+            orders = orders.withColumn("met", F.lit(None).cast("boolean"))
+        else:
+            blocks = [r[0] for r in orders.select("block").distinct().collect()]
+            earlier = known.where((F.col("batch_id") < batch_id) & F.col("block").isin(blocks)) \
+                .select("customer_id", "order_number", F.lit(True).alias("met"))
+            # Both sides grow with the orders, so neither is sent whole to every task.
+            orders = orders.join(earlier.hint("merge"), ["customer_id", "order_number"], "left").checkpoint()
+        new = F.col("met").isNull()
+        orders.where(new).select("customer_id", "order_number", "block", F.lit(batch_id).alias("batch_id")) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("batch_id", "block").parquet(orders_path)
-        first = new.select("customer_id", "order_number", F.lit(1).alias("first"))
-        totals = orders.join(first, ["customer_id", "order_number"], "left").groupBy("customer_id").agg(
-            F.sum("revenue").cast(MONEY).alias("revenue"), F.count("first").alias("orders"),
+        totals = orders.groupBy("customer_id").agg(
+            F.sum("revenue").cast(MONEY).alias("revenue"), F.count(F.when(new, F.col("order_number"))).alias("orders"),
             F.sum("lines").cast("long").alias("lines"), F.max("last_order_date").alias("last_order_date"))
         table.merge(totals, batch_id, add_customer_totals)
 

@@ -55,6 +55,23 @@ def test_customer_and_daily_streams_match_batch(spark, data_root, scratch_dir):
     assert not diff(rows(daily), rows(expected))
 
 
+def test_customer_totals_send_no_orders_to_every_task(spark, scratch_dir):
+    # Made-up lines: every order has lines in both batches, and each customer has some without a number.
+    lines = spark.range(6000).select(
+        F.when(F.col("id") % 3000 >= 10, F.col("id") % 3000).alias("order_number"), (F.col("id") % 10).alias("customer_id"),
+        F.lit(2).alias("quantity_ordered"), F.lit(1.5).cast("decimal(12,2)").alias("price_each"),
+        F.timestamp_seconds("id").alias("loaded_at"))
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in tables.ORDER_LINE_SCHEMA if f.name not in lines.columns]
+    landing = f"{scratch_dir}/landing"
+    land(lines.select("*", *missing), "loaded_at", landing, 2)
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "10000")
+    try:
+        totals = rows(jobs.stream_customer_totals(spark, landing, f"{scratch_dir}/state", 1))
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert sorted((r[0], float(r[1]), *r[2:]) for r in totals) == [(c, 1800.0, 299, 600, None) for c in range(10)]
+
+
 def test_leaders_and_on_time_rollup(spark, data_root, scratch_dir):
     lines = sample_lines(spark, data_root)
     landing = f"{scratch_dir}/landing"
